@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosspanel import defaults
+from crosspanel.operators import features, models, stats
 from crosspanel.plans import cross_section as cs_plan
 from crosspanel.sources import sdmx, survey
 from crosspanel.sources.store import StageStore, stage_key
@@ -113,3 +115,114 @@ class Analysis:
             freq=self.freq,
             target=self.target_indicator,
         )
+
+    # -- features --------------------------------------------------------------
+
+    def representatives(self) -> DataFrame:
+        """Per family, the member with the highest median in the cross-section."""
+        return self._stage(
+            "representatives",
+            lambda: stats.select_representatives(self.cross_section(), list(self.families)),
+            **self._cs_params(),
+            families=list(self.families),
+        )
+
+    def imputed(self) -> DataFrame:
+        return features.impute_mean(self.cross_section(), self.representatives(), list(self.families))
+
+    def features(self) -> DataFrame:
+        """The feature table (stored): six family features, income group and log target."""
+        t = self.tables
+        return self._stage(
+            "feature_table",
+            lambda: features.feature_table(
+                features.log_levels(self.imputed(), self.representatives()),
+                self.cross_section(),
+                t.economies,
+                list(self.families),
+            ),
+            **self._cs_params(),
+            families=list(self.families),
+        )
+
+    def feature_columns(self) -> list[str]:
+        return [defaults.feature_column(f) for f in self.families]
+
+    def model_rows(self) -> DataFrame:
+        """One row per name with every feature and the label non-null."""
+        return features.model_rows(self.features(), self.feature_columns())
+
+    def split_rows(self) -> DataFrame:
+        return features.train_test_split(self.model_rows(), self.seed)
+
+    def _cs_params(self) -> dict:
+        return dict(
+            year=self.year,
+            dataset=self.dataset_name,
+            terms=list(self.terms),
+            freq=self.freq,
+            target=self.target_indicator,
+        )
+
+    # -- models ----------------------------------------------------------------
+
+    def holdout_fits(self) -> dict:
+        """The three models fitted on the training rows of the split."""
+        if "holdout_fits" not in self._cache:
+            train = self.split_rows().filter(~F.col("is_test"))
+            lin, poly = models.training_factors(train, self.feature_columns())
+            self._cache["holdout_fits"] = models.fit_models(lin[0], poly[0], self.feature_columns())
+            self._cache["holdout_factors"] = (lin[0], poly[0])
+        return self._cache["holdout_fits"]
+
+    def holdout_predictions(self) -> DataFrame:
+        """``(model, country_name, actual, predicted)`` over the test rows."""
+        fits = self.holdout_fits()
+        test = self.split_rows().filter(F.col("is_test")).withColumn("actual", F.col(defaults.LABEL_COLUMN))
+        preds = models.predictions(test, fits, ["country_name", "actual"])
+        return preds.select("model", "country_name", "actual", "predicted")
+
+    def pca_rows(self) -> DataFrame:
+        """Feature-table rows (group repeats kept) with all six features non-null, plus the split."""
+        cols = self.feature_columns()
+        rows = self.features().dropna(subset=cols)
+        return features.train_test_split(rows, self.seed)
+
+    def pca(self, k: int = 2):
+        """Training means, eigenvalues and loadings of the first k components."""
+        key = f"pca{k}"
+        if key not in self._cache:
+            cols = self.feature_columns()
+            train = self.pca_rows().filter(~F.col("is_test")).dropDuplicates(["country_name"])
+            r = models.qr_factors(train, [F.lit(1.0), *[F.col(c) for c in cols]])[0]
+            self._cache[key] = models.pca_from_factor(r, k)
+        return self._cache[key]
+
+    def cross_validation(self) -> DataFrame:
+        """Per model and fold: n, MSE and R² of k-fold cross-validation in name order.
+
+        One pass over the rows computes an R factor per fold; each fold's
+        training factor is the stack of the other folds' factors, so all
+        3 × k fits need no further pass.  Scoring is one grouped aggregation.
+        """
+        cols = self.feature_columns()
+        rows = features.kfold_assign(self.model_rows(), self.folds).persist()
+        lin, poly = models.training_factors(rows, cols, F.col("fold"))
+        fits = {}
+        for k in sorted(lin):
+            fits[k] = models.fit_models(
+                models.combine([lin[j] for j in lin if j != k], lin[k].shape[1]),
+                models.combine([poly[j] for j in poly if j != k], poly[k].shape[1]),
+                cols,
+            )
+        structs = []
+        for m in defaults.MODELS:
+            pred = None
+            for k, f in fits.items():
+                pred = (F.when(F.col("fold") == k, f[m].predict()) if pred is None
+                        else pred.when(F.col("fold") == k, f[m].predict()))
+            structs.append(F.struct(F.lit(m).alias("model"), pred.alias("predicted")))
+        preds = rows.select(
+            "fold", F.col(defaults.LABEL_COLUMN).alias("actual"), F.inline(F.array(*structs))
+        )
+        return models.regression_metrics(preds, group=("model", "fold"))

@@ -66,6 +66,14 @@ def explode_observations(series: DataFrame) -> DataFrame:
     )
 
 
+def observations_from_landings(landings: DataFrame) -> DataFrame:
+    """Numeric observations of one landing per series (see ``flatten_observations``)."""
+    obs = explode_observations(landings)
+    obs = obs.withColumn("value", decimal_or_null("obs_value")).filter(F.col("value").isNotNull())
+    out = obs.groupBy(*SERIES_KEY, "time_period").agg(F.max_by("value", "pos").alias("value"))
+    return out.select(*OBSERVATION_COLUMNS)
+
+
 def flatten_observations(sdmx_series: DataFrame) -> DataFrame:
     """``(freq, ref_area, indicator, time_period, value)``: numeric observations of current landings.
 
@@ -75,10 +83,7 @@ def flatten_observations(sdmx_series: DataFrame) -> DataFrame:
     period, which the earlier shuffle on the series key already satisfies, so
     it needs no second exchange.
     """
-    obs = explode_observations(latest_landings(sdmx_series))
-    obs = obs.withColumn("value", decimal_or_null("obs_value")).filter(F.col("value").isNotNull())
-    out = obs.groupBy(*SERIES_KEY, "time_period").agg(F.max_by("value", "pos").alias("value"))
-    return out.select(*OBSERVATION_COLUMNS)
+    return observations_from_landings(latest_landings(sdmx_series))
 
 
 def observation_slice(

@@ -48,8 +48,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the sub-folders of ``path`` starting with ``prefix`` that hold ``_SUCCESS``."""
+def _complete_children(spark: SparkSession, path: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` that hold ``marker``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
@@ -58,7 +58,7 @@ def _complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
                 names.append(name)
     return sorted(names)
 
@@ -106,30 +106,47 @@ class StageStore:
 class VersionedTable:
     """A table whose every change is a new, complete version folder.
 
-    Readers take the highest version with a ``_SUCCESS`` marker, so a write
-    that stops half way is invisible and the previous version stays current.
+    A version holds ``data`` and ``ledger`` (the ids of the batches merged so
+    far); the ledger is written last, so a version counts only when its
+    ``ledger/_SUCCESS`` exists.  Readers take the highest such version; a
+    write that stops half way is invisible and the previous version stays
+    current.
     """
 
+    MARKER = "ledger/_SUCCESS"
+
     def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
         self.path = (root or shared_dir(spark)).rstrip("/") + f"/crosspanel/tables/{name}"
 
     def versions(self) -> list[str]:
-        return _complete_children(self.spark, self.path, "v=")
+        return _complete_children(self.spark, self.path, "v=", self.MARKER)
 
-    def current(self) -> DataFrame | None:
+    def _latest(self) -> str | None:
         done = self.versions()
         if not done:
             return None
-        latest = max(done, key=lambda n: (int(n[2:].split("_")[0]), n))
-        return self.spark.read.parquet(f"{self.path}/{latest}")
+        return max(done, key=lambda n: (int(n[2:].split("_")[0]), n))
+
+    def current(self) -> DataFrame | None:
+        latest = self._latest()
+        return None if latest is None else self.spark.read.parquet(f"{self.path}/{latest}/data")
+
+    def ledger(self) -> set[str]:
+        latest = self._latest()
+        if latest is None:
+            return set()
+        rows = self.spark.read.parquet(f"{self.path}/{latest}/ledger").collect()
+        return {r["batch_id"] for r in rows}
 
-    def write_next(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def write_next(self, df: DataFrame, ledger: set[str], partition_by: list[str] | None = None) -> DataFrame:
         done = self.versions()
         number = 1 + max((int(n[2:].split("_")[0]) for n in done), default=0)
         target = f"{self.path}/v={number:08d}_{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return self.spark.read.parquet(target)
+        writer.parquet(f"{target}/data")
+        led = self.spark.createDataFrame([(b,) for b in sorted(ledger)], "batch_id string")
+        led.coalesce(1).write.mode("errorifexists").parquet(f"{target}/ledger")
+        return self.spark.read.parquet(f"{target}/data")
