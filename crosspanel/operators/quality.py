@@ -72,6 +72,11 @@ def gate_value_records(checks: DataFrame, limits: Mapping[str, int], fail: bool
     return exceeded
 
 
+def _nulls_like(other):
+    """A list of null strings as long as ``other``."""
+    return F.array_repeat(F.lit(None).cast("string"), F.size(other))
+
+
 QUARANTINE_COLUMNS = ["request_id", "freq", "ref_area", "indicator", "time_period", "obs_value", "reason"]
 
 
@@ -88,9 +93,14 @@ def quarantine_bad_observations(sdmx_series: DataFrame) -> DataFrame:
         F.lit("no observations").alias("reason"),
     )
     listed = sdmx_series.filter(F.col("obs_value").isNotNull() | F.col("obs_time_period").isNotNull())
+    # A landing can carry one list without the other; the missing one is read
+    # as a list of nulls of the other's length, so every position is checked.
+    tp, ov = F.col("obs_time_period"), F.col("obs_value")
     obs = listed.select(
         "request_id", *SERIES_KEY,
-        F.inline(F.arrays_zip("obs_time_period", "obs_value")),
+        F.inline(F.arrays_zip(
+            F.coalesce(tp, _nulls_like(ov)).alias("obs_time_period"), F.coalesce(ov, _nulls_like(tp)).alias("obs_value")
+        )),
     )
     reason = F.when(F.col("obs_value").isNull(), F.lit("missing value")).when(
         ~is_decimal_text("obs_value"), F.lit("not a number")
