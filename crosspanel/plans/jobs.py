@@ -73,6 +73,21 @@ def survey_panel_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _analysis(spark, source_dir).survey_panel()
 
 
+def survey_indicator_panel(spark: SparkSession, source_dir: str,
+                           dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """Wide survey panel: one row per economy name and year, one column per indicator name.
+
+    The column names come from the dataset's indicator list (a catalogue
+    lookup, bounded by the catalogue), sorted, so the pivot needs no
+    discovery pass over the values.
+    """
+    t = _tables(spark, source_dir)
+    names = sorted({r["name"] for r in survey.survey_indicator_list(
+        t.data_sources, t.indicator_catalog, dataset_name).select("name").distinct().collect()})
+    panel = _analysis(spark, source_dir, dataset_name=dataset_name).survey_panel()
+    return panel.groupBy("country_name", "date").pivot("indicator_name", names).agg(F.max("value"))
+
+
 def filter_period(spark: SparkSession, source_dir: str, year: int = defaults.ANALYSIS_YEAR) -> DataFrame:
     """Survey panel rows of one year."""
     return clean.filter_period(_analysis(spark, source_dir).survey_panel(), year)

@@ -106,3 +106,11 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = stats.describe_columns(cs)
     b = stats.describe_columns(cs.repartition(13))
     assert compare(a, b.toPandas()) is None
+
+
+def test_wide_panel_round_trips_to_long(spark, sf001):
+    wide = jobs.survey_indicator_panel(spark, sf001)
+    names = [c for c in wide.columns if c not in ("country_name", "date")]
+    long = wide.unpivot(["country_name", "date"], names, "indicator_name", "value").filter(F.col("value").isNotNull())
+    panel = jobs.survey_panel_load(spark, sf001)
+    assert _rows(long.select(*panel.columns)) == _rows(panel)
