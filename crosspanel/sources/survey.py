@@ -38,11 +38,13 @@ def survey_indicator_list(
 
 
 def current_records(indicator_values: DataFrame) -> DataFrame:
-    """Current value records: per key, every distinct record with the latest ``retrieved_at``.
+    """Current value records: per key, the records with the key's latest ``retrieved_at``.
 
-    Exact repeats are removed by a map-side combined aggregation first, so a
-    key that was landed many times reaches the window as a handful of rows;
-    the window then keeps the records with the key's latest retrieval.
+    One shuffle on the key feeds a window that keeps the latest records.
+    Exact repeats may remain; every consumer aggregates them away with
+    ``max`` or a distinct count, so removing them here would cost a shuffle
+    of the whole table for nothing.  A key holds only its own landings, so the
+    window's partitions stay small however hot an indicator is.
     """
     landed = indicator_values.select(
         "indicator_id",
@@ -53,11 +55,8 @@ def current_records(indicator_values: DataFrame) -> DataFrame:
         nan_to_null("value").alias("value"),
         "retrieved_at",
     )
-    distinct = landed.groupBy(
-        "indicator_id", "indicator_value", "country_id", "country_value", "date", "retrieved_at"
-    ).agg(F.max("value").alias("value"))
     latest = F.max("retrieved_at").over(Window.partitionBy(*VALUE_KEY))
-    return distinct.withColumn("_latest", latest).filter(F.col("retrieved_at") == F.col("_latest")).drop("_latest")
+    return landed.withColumn("_latest", latest).filter(F.col("retrieved_at") == F.col("_latest")).drop("_latest")
 
 
 def latest_values(indicator_values: DataFrame) -> DataFrame:
