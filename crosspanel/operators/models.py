@@ -4,11 +4,12 @@ Fitting works on sufficient statistics computed on the executors:
 
 * every task reduces its rows of ``[terms | label]`` to the triangular factor
   R of a QR decomposition (``mapInPandas`` with NumPy, Arrow batches);
-* the driver stacks the factors (one small matrix per task and group, never
-  the rows) and factors them again.  Stacking R factors is exact: the stacked
-  factors have the same Gram matrix as the rows, so least squares on them
-  gives the same solution, and QR keeps the conditioning of the rows instead
-  of squaring it as the normal equations would.
+* the factors are merged in a tree on the executors, and the driver stacks
+  the few that remain (small matrices, never the rows) and factors them
+  again.  Stacking R factors is exact: the stacked factors have the same
+  Gram matrix as the rows, so least squares on them gives the same solution,
+  and QR keeps the conditioning of the rows instead of squaring it as the
+  normal equations would.
 
 Cross-validation groups the factors by fold, so the training factor of each
 fold is the stack of the other folds' factors: one pass fits every fold.
@@ -31,11 +32,15 @@ from crosspanel.operators.features import polynomial_terms
 _R_SCHEMA = T.StructType(
     [
         T.StructField("grp", T.LongType()),
+        T.StructField("part", T.LongType()),
         T.StructField("row", T.IntegerType()),
         T.StructField("r", T.ArrayType(T.DoubleType())),
     ]
 )
 
+# Factors are merged in groups of this many until few enough remain to collect.
+FAN_IN = 64
+
 
 def _reduce(stack: np.ndarray) -> np.ndarray:
     if stack.shape[0] > stack.shape[1]:
@@ -46,7 +51,9 @@ def _reduce(stack: np.ndarray) -> np.ndarray:
 def _partition_factors(width: int):
     def run(batches):
         import pandas as pd
+        from pyspark import TaskContext
 
+        part = TaskContext.get().partitionId()
         acc: dict[int, np.ndarray] = {}
         for pdf in batches:
             if pdf.empty:
@@ -57,24 +64,41 @@ def _partition_factors(width: int):
                 block = mat[grp == g]
                 prev = acc.get(int(g))
                 acc[int(g)] = _reduce(block if prev is None else np.vstack([prev, block]))
-        rows = [(g, i, list(map(float, r))) for g, m in acc.items() for i, r in enumerate(m)]
-        yield pd.DataFrame(rows, columns=["grp", "row", "r"])
+        rows = [(g, part, i, list(map(float, r))) for g, m in acc.items() for i, r in enumerate(m)]
+        yield pd.DataFrame(rows, columns=["grp", "part", "row", "r"])
 
     return run
 
 
+def _merge_factors(pdf):
+    import pandas as pd
+
+    stack = np.asarray(pdf["r"].tolist(), dtype=float)
+    r = _reduce(stack)
+    g, part = int(pdf["grp"].iloc[0]), int(pdf["part"].iloc[0])
+    return pd.DataFrame([(g, part, i, list(map(float, x))) for i, x in enumerate(r)],
+                        columns=["grp", "part", "row", "r"])
+
+
 def qr_factors(df: DataFrame, columns: Sequence[Column], group: Column | None = None) -> dict[int, np.ndarray]:
     """R factor of the rows ``columns`` per group (an integer column), computed on the executors.
 
-    Only ``(#tasks × #groups × width)`` numbers reach the driver, whatever the
-    number of rows.
+    Each task factors its own rows; the factors are then merged in a tree,
+    ``FAN_IN`` at a time, by grouped ``applyInPandas`` steps until at most
+    ``FAN_IN`` per group remain.  The driver receives at most
+    ``FAN_IN × #groups × width`` rows, whatever the number of rows or tasks.
     """
     width = len(columns)
     g = (group if group is not None else F.lit(0)).cast("long").alias("grp")
     rows = df.select(g, F.array(*[c.cast("double") for c in columns]).alias("x"))
-    parts = rows.mapInPandas(_partition_factors(width), _R_SCHEMA).collect()
+    parts = rows.mapInPandas(_partition_factors(width), _R_SCHEMA)
+    spread = rows.rdd.getNumPartitions()
+    while spread > FAN_IN:
+        spread = -(-spread // FAN_IN)
+        parts = parts.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("long"))
+        parts = parts.groupBy("grp", "part").applyInPandas(_merge_factors, _R_SCHEMA)
     stacks: dict[int, list] = {}
-    for p in parts:
+    for p in parts.collect():
         stacks.setdefault(p["grp"], []).append(p["r"])
     return {k: _reduce(np.asarray(v, dtype=float)) for k, v in stacks.items()}
 
