@@ -7,7 +7,7 @@ was retrieved later; exact repeats count once and NaN means missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspanel import defaults
@@ -40,11 +40,12 @@ def survey_indicator_list(
 def current_records(indicator_values: DataFrame) -> DataFrame:
     """Current value records: per key, the records with the key's latest ``retrieved_at``.
 
-    One shuffle on the key feeds a window that keeps the latest records.
-    Exact repeats may remain; every consumer aggregates them away with
-    ``max`` or a distinct count, so removing them here would cost a shuffle
-    of the whole table for nothing.  A key holds only its own landings, so the
-    window's partitions stay small however hot an indicator is.
+    The latest time per key is a map-side combined aggregation, joined back
+    on the key.  A key that holds a large share of the rows (many landings or
+    many copies) stays safe: the aggregation collapses it inside each task,
+    and adaptive execution splits its partition of the join.  Exact repeats
+    may remain; every consumer aggregates them away with ``max`` or a
+    distinct count.
     """
     landed = indicator_values.select(
         "indicator_id",
@@ -55,8 +56,9 @@ def current_records(indicator_values: DataFrame) -> DataFrame:
         nan_to_null("value").alias("value"),
         "retrieved_at",
     )
-    latest = F.max("retrieved_at").over(Window.partitionBy(*VALUE_KEY))
-    return landed.withColumn("_latest", latest).filter(F.col("retrieved_at") == F.col("_latest")).drop("_latest")
+    latest = landed.groupBy(*VALUE_KEY).agg(F.max("retrieved_at").alias("_latest"))
+    joined = landed.join(latest, VALUE_KEY, "inner")
+    return joined.filter(F.col("retrieved_at") == F.col("_latest")).drop("_latest")
 
 
 def latest_values(indicator_values: DataFrame) -> DataFrame:
