@@ -18,7 +18,7 @@ from crosspanel import defaults
 from crosspanel.operators import features, models, stats
 from crosspanel.plans import cross_section as cs_plan
 from crosspanel.sources import sdmx, survey
-from crosspanel.sources.store import StageStore, stage_key
+from crosspanel.sources.store import StageStore, optional_store, stage_key
 from crosspanel.sources.tables import Tables
 
 
@@ -41,8 +41,8 @@ class Analysis:
 
     @classmethod
     def stored(cls, spark: SparkSession, source_dir: str, **params) -> "Analysis":
-        """An analysis whose stages are stored in the session's shared folder."""
-        return cls(spark, source_dir, StageStore(spark), **params)
+        """An analysis whose stages are stored in the session's shared folder, when it names one."""
+        return cls(spark, source_dir, optional_store(spark), **params)
 
     @property
     def tables(self) -> Tables:
@@ -166,13 +166,19 @@ class Analysis:
 
     # -- models ----------------------------------------------------------------
 
-    def holdout_fits(self) -> dict:
-        """The three models fitted on the training rows of the split."""
-        if "holdout_fits" not in self._cache:
+    def holdout_factors(self) -> tuple:
+        """R factors of the linear and the polynomial design over the training rows."""
+        if "holdout_factors" not in self._cache:
             train = self.split_rows().filter(~F.col("is_test"))
             lin, poly = models.training_factors(train, self.feature_columns())
-            self._cache["holdout_fits"] = models.fit_models(lin[0], poly[0], self.feature_columns())
             self._cache["holdout_factors"] = (lin[0], poly[0])
+        return self._cache["holdout_factors"]
+
+    def holdout_fits(self) -> dict:
+        """The three models fitted on the training rows of the split."""
+        if "holdout_fits" not in self._cache:
+            lin, poly = self.holdout_factors()
+            self._cache["holdout_fits"] = models.fit_models(lin, poly, self.feature_columns())
         return self._cache["holdout_fits"]
 
     def holdout_predictions(self) -> DataFrame:

@@ -7,6 +7,7 @@ need stored stages keep them in the session's shared folder
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -20,7 +21,7 @@ from crosspanel.operators.upsert import CurrentValues
 from crosspanel.plans.analysis import Analysis
 from crosspanel.sources import csv as csv_io
 from crosspanel.sources import sdmx, survey
-from crosspanel.sources.store import StageStore, shared_dir, stage_key
+from crosspanel.sources.store import optional_store, shared_dir
 from crosspanel.sources.tables import Tables, table_path
 from crosspanel.streaming import loads
 
@@ -34,7 +35,8 @@ def _tables(spark: SparkSession, source_dir: str) -> Tables:
 
 
 def _source_tag(source_dir: str) -> str:
-    return stage_key(source=source_dir.rstrip("/"))
+    """Stable short tag of a source folder, naming the persistent tables fed from it."""
+    return hashlib.sha256(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
 # -- survey service -------------------------------------------------------------
@@ -217,8 +219,10 @@ def pivot_sum(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_bad_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unreadable SDMX observations and empty series with their reason (stored)."""
-    store = StageStore(spark)
+    store = optional_store(spark)
     series = _tables(spark, source_dir).sdmx_series
+    if store is None:
+        return quality.quarantine_bad_observations(series)
     return store.materialize("quarantine", lambda: quality.quarantine_bad_observations(series),
                              source=source_dir)
 
@@ -479,8 +483,7 @@ def polynomial_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
 def ridge_regression(spark: SparkSession, source_dir: str, alpha: float = defaults.RIDGE_ALPHA) -> DataFrame:
     """L2-penalised coefficients on standardised training features, plus the intercept."""
     a = _analysis(spark, source_dir)
-    a.holdout_fits()
-    lin, _ = a._cache["holdout_factors"]
+    lin, _ = a.holdout_factors()
     cols = a.feature_columns()
     _, w, b = models.fit_ridge(lin, cols, [F.col(c) for c in cols], alpha)
     rows = [(c, float(x)) for c, x in zip(cols, w)] + [("(intercept)", float(b))]

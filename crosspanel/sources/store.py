@@ -18,6 +18,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,18 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def optional_store(spark: SparkSession) -> "StageStore | None":
+    """A stage store in the session's shared folder, or None when it names none.
+
+    Without a store, stages are recomputed from the landed tables each time:
+    results are the same, only the reuse across jobs and reruns is lost.
+    """
+    try:
+        return StageStore(spark)
+    except ValueError:
+        return None
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,9 +76,22 @@ def _complete_children(spark: SparkSession, path: str, prefix: str, marker: str
     return sorted(names)
 
 
+def _code_digest() -> str:
+    """Digest of the library's source, so a stage stored by other code is never reused."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        h.update(path.relative_to(root).as_posix().encode("utf-8"))
+        h.update(path.read_bytes())
+    return h.hexdigest()[:16]
+
+
+CODE_DIGEST = _code_digest()
+
+
 def stage_key(**params) -> str:
-    """Short stable digest of a stage's parameters (and its input folder)."""
-    text = json.dumps(params, sort_keys=True, default=str)
+    """Short stable digest of a stage's parameters, its input folder and the library code."""
+    text = json.dumps({"code": CODE_DIGEST, **params}, sort_keys=True, default=str)
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
