@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from crosspanel import defaults
 from crosspanel.operators.features import polynomial_terms
+from crosspanel.operators.qr_tasks import merge_factors, partition_factors, reduce_stack
 
 _R_SCHEMA = T.StructType(
     [
@@ -42,43 +43,6 @@ _R_SCHEMA = T.StructType(
 FAN_IN = 64
 
 
-def _reduce(stack: np.ndarray) -> np.ndarray:
-    if stack.shape[0] > stack.shape[1]:
-        return np.linalg.qr(stack, mode="r")
-    return stack
-
-
-def _partition_factors(width: int):
-    def run(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.asarray(pdf["x"].tolist(), dtype=float).reshape(len(pdf), width)
-            grp = pdf["grp"].to_numpy()
-            for g in np.unique(grp):
-                block = mat[grp == g]
-                prev = acc.get(int(g))
-                acc[int(g)] = _reduce(block if prev is None else np.vstack([prev, block]))
-        rows = [(g, part, i, list(map(float, r))) for g, m in acc.items() for i, r in enumerate(m)]
-        yield pd.DataFrame(rows, columns=["grp", "part", "row", "r"])
-
-    return run
-
-
-def _merge_factors(pdf):
-    import pandas as pd
-
-    stack = np.asarray(pdf["r"].tolist(), dtype=float)
-    r = _reduce(stack)
-    g, part = int(pdf["grp"].iloc[0]), int(pdf["part"].iloc[0])
-    return pd.DataFrame([(g, part, i, list(map(float, x))) for i, x in enumerate(r)],
-                        columns=["grp", "part", "row", "r"])
-
 
 def qr_factors(df: DataFrame, columns: Sequence[Column], group: Column | None = None) -> dict[int, np.ndarray]:
     """R factor of the rows ``columns`` per group (an integer column), computed on the executors.
@@ -91,16 +55,16 @@ def qr_factors(df: DataFrame, columns: Sequence[Column], group: Column | None =
     width = len(columns)
     g = (group if group is not None else F.lit(0)).cast("long").alias("grp")
     rows = df.select(g, F.array(*[c.cast("double") for c in columns]).alias("x"))
-    parts = rows.mapInPandas(_partition_factors(width), _R_SCHEMA)
+    parts = rows.mapInPandas(partition_factors(width), _R_SCHEMA)
     spread = rows.rdd.getNumPartitions()
     while spread > FAN_IN:
         spread = -(-spread // FAN_IN)
         parts = parts.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("long"))
-        parts = parts.groupBy("grp", "part").applyInPandas(_merge_factors, _R_SCHEMA)
+        parts = parts.groupBy("grp", "part").applyInPandas(merge_factors, _R_SCHEMA)
     stacks: dict[int, list] = {}
     for p in parts.collect():
         stacks.setdefault(p["grp"], []).append(p["r"])
-    return {k: _reduce(np.asarray(v, dtype=float)) for k, v in stacks.items()}
+    return {k: reduce_stack(np.asarray(v, dtype=float)) for k, v in stacks.items()}
 
 
 def combine(factors: Sequence[np.ndarray], width: int) -> np.ndarray:
@@ -108,7 +72,7 @@ def combine(factors: Sequence[np.ndarray], width: int) -> np.ndarray:
     mats = [f for f in factors if f.size]
     if not mats:
         return np.zeros((0, width))
-    return _reduce(np.vstack(mats))
+    return reduce_stack(np.vstack(mats))
 
 
 @dataclass
@@ -239,8 +203,8 @@ def training_factors(
     poly_cols, _, _ = _poly_columns(features, defaults.LABEL_COLUMN)
     both = qr_factors(df, [*lin_cols, *poly_cols], group)
     w = len(lin_cols)
-    lin = {g: _reduce(r[:, :w]) for g, r in both.items()}
-    poly = {g: _reduce(r[:, w:]) for g, r in both.items()}
+    lin = {g: reduce_stack(r[:, :w]) for g, r in both.items()}
+    poly = {g: reduce_stack(r[:, w:]) for g, r in both.items()}
     return lin, poly
 
 

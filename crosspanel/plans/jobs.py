@@ -502,14 +502,16 @@ def cross_validate_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def full_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run every step in order, reusing stored stages, and report ``(step, rows, seconds)``.
+    """Run every step in order and report ``(step, rows, seconds, reused)``.
 
     Cleaning, features, summary, chart tables, PCA, cross-validation and
-    holdout scoring share one ``Analysis``, so each stage is computed (or
-    read from the shared folder) once.
+    holdout scoring share one ``Analysis``.  With a shared folder every
+    step's result is stored as it finishes, so a run that stops part way
+    resumes at the first unfinished step and reads the others back.
     """
     a = _analysis(spark, source_dir)
     t = _tables(spark, source_dir)
+    store = a.store
     steps = [
         ("survey_panel", a.survey_panel),
         ("sdmx_panel", a.sdmx_panel),
@@ -525,10 +527,17 @@ def full_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
         ("pca_scatter", lambda: pca_scatter(spark, source_dir)),
         ("cross_validation", a.cross_validation),
         ("holdout_predictions", a.holdout_predictions),
+        ("holdout_model_comparison", lambda: holdout_model_comparison(spark, source_dir)),
     ]
     report = []
     for name, step in steps:
         start = time.time()
-        rows = step().count()
-        report.append((name, int(rows), float(time.time() - start)))
-    return spark.createDataFrame(report, "step string, rows bigint, seconds double")
+        reused = False
+        if store is not None:
+            reused = store.find(f"run_{name}", source=source_dir) is not None
+            result = store.materialize(f"run_{name}", step, source=source_dir)
+        else:
+            result = step()
+        rows = result.count()
+        report.append((name, int(rows), float(time.time() - start), reused))
+    return spark.createDataFrame(report, "step string, rows bigint, seconds double, reused boolean")
