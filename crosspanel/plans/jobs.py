@@ -143,10 +143,23 @@ def sdmx_observations_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def validate_value_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count of value records failing each of the seven landing checks."""
+def validate_value_records(spark: SparkSession, source_dir: str, limits: dict[str, int] | None = None,
+                           fail: bool = True) -> DataFrame:
+    """Count of value records failing each of the seven landing checks.
+
+    With ``limits`` ({check: largest allowed count}) the counts are computed
+    at once and a check over its limit raises ``CheckFailed`` (or, with
+    ``fail=False``, the result gains an ``exceeded`` flag per check), so a
+    load can be gated before the panels are built.
+    """
     t = _tables(spark, source_dir)
-    return quality.validate_value_records(t.indicator_values, t.indicator_catalog, t.economies)
+    checks = quality.validate_value_records(t.indicator_values, t.indicator_catalog, t.economies)
+    if limits is None:
+        return checks
+    checks = checks.persist()
+    exceeded = quality.gate_value_records(checks, limits, fail)
+    flags = spark.createDataFrame(sorted(exceeded.items()), "check string, exceeded boolean")
+    return checks.join(flags, "check", "left").fillna(False, ["exceeded"])
 
 
 def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
