@@ -2,7 +2,7 @@ WITH ds AS (
     SELECT coalesce(max_by(id, try_cast(id AS DECIMAL(38, 0))), '') AS dataset_id
     FROM data_sources WHERE lower(name) = 'inclusive finance survey'
 ),
-ids AS (SELECT DISTINCT id FROM indicator_catalog WHERE source_id = (SELECT dataset_id FROM ds)),
+ids AS (SELECT DISTINCT id FROM indicator_catalog WHERE source_id = (SELECT dataset_id FROM ds WHERE dataset_id <> '')),
 rec AS (
     SELECT DISTINCT indicator_id, indicator_value, country_id, country_value, date,
            CASE WHEN isnan(value) THEN NULL ELSE value END AS value, retrieved_at

@@ -31,8 +31,8 @@ def dataset_lookup(data_sources: DataFrame, dataset_name: str = defaults.SURVEY_
 def survey_indicator_list(
     data_sources: DataFrame, indicator_catalog: DataFrame, dataset_name: str = defaults.SURVEY_DATASET
 ) -> DataFrame:
-    """Distinct ``(id, name)`` of the catalogue's indicators of one dataset."""
-    ds = dataset_lookup(data_sources, dataset_name)
+    """Distinct ``(id, name)`` of the catalogue's indicators of one dataset (none when no dataset matches)."""
+    ds = dataset_lookup(data_sources, dataset_name).filter(F.col("dataset_id") != "")
     cat = indicator_catalog.select("id", "name", "source_id")
     return cat.join(ds, cat.source_id == ds.dataset_id, "left_semi").select("id", "name").distinct()
 
