@@ -22,13 +22,25 @@ CURRENT_COLUMNS = [*VALUE_KEY, "country_name", "value", "retrieved_at"]
 
 
 def merge_current(current: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
-    """Union of a current table and a batch's latest records, reduced to the latest per key."""
+    """A current table merged with a batch's latest records.
+
+    Only keys present in the batch can change, so only those rows of the
+    current table are regrouped with the batch; the rest pass through by an
+    anti join.  Both joins are keyed by the batch's keys, which Spark
+    broadcasts when the batch is small (size-checked at run time) and
+    otherwise sort-merge joins, so a small batch never shuffles the table.
+    """
+    batch = batch_latest.select(*CURRENT_COLUMNS)
     if current is None:
-        return batch_latest.select(*CURRENT_COLUMNS)
-    both = current.select(*CURRENT_COLUMNS).unionByName(batch_latest.select(*CURRENT_COLUMNS))
+        return batch
+    current = current.select(*CURRENT_COLUMNS)
+    keys = batch.select(*VALUE_KEY).distinct()
+    untouched = current.join(keys, VALUE_KEY, "left_anti")
+    touched = current.join(keys, VALUE_KEY, "left_semi").unionByName(batch)
     rec = F.struct("retrieved_at", "country_name", "value")
-    best = both.groupBy(*VALUE_KEY).agg(F.max(rec).alias("r"))
-    return best.select(*VALUE_KEY, "r.country_name", "r.value", "r.retrieved_at")
+    best = touched.groupBy(*VALUE_KEY).agg(F.max(rec).alias("r"))
+    merged = best.select(*VALUE_KEY, "r.country_name", "r.value", "r.retrieved_at")
+    return untouched.unionByName(merged)
 
 
 class CurrentValues:
@@ -51,11 +63,22 @@ class CurrentValues:
 
 
 def merge_landings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest landing per SDMX series over a stored landing table and a batch of landed rows."""
+    """Latest landing per SDMX series over a stored landing table and a batch of landed rows.
+
+    As with value records, only series present in the batch are regrouped.
+    """
     cols = [*SERIES_KEY, "request_id", "retrieved_at", "obs_time_period", "obs_value"]
     rows = batch.select(*cols)
-    if current is not None:
-        rows = current.select(*cols).unionByName(rows)
     landing = F.struct("retrieved_at", "request_id", "obs_time_period", "obs_value")
-    best = rows.groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
-    return best.select(*SERIES_KEY, "l.request_id", "l.retrieved_at", "l.obs_time_period", "l.obs_value")
+
+    def latest(df: DataFrame) -> DataFrame:
+        best = df.groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
+        return best.select(*SERIES_KEY, "l.request_id", "l.retrieved_at", "l.obs_time_period", "l.obs_value")
+
+    if current is None:
+        return latest(rows)
+    current = current.select(*cols)
+    keys = rows.select(*SERIES_KEY).distinct()
+    untouched = current.join(keys, SERIES_KEY, "left_anti")
+    touched = current.join(keys, SERIES_KEY, "left_semi").unionByName(rows)
+    return untouched.unionByName(latest(touched))

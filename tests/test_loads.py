@@ -114,3 +114,15 @@ def test_wide_panel_round_trips_to_long(spark, sf001):
     long = wide.unpivot(["country_name", "date"], names, "indicator_name", "value").filter(F.col("value").isNotNull())
     panel = jobs.survey_panel_load(spark, sf001)
     assert _rows(long.select(*panel.columns)) == _rows(panel)
+
+
+def test_sdmx_stream_in_batches_out_of_order(spark, odd):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    series = spark.read.parquet(table_path(odd, "sdmx_series"))
+    parts = series.randomSplit([0.4, 0.3, 0.3], seed=11)
+    for i, p in enumerate(reversed(parts)):
+        p.coalesce(1).write.parquet(f"{landing}/batch={i}")
+    out = loads.sdmx_observations_stream(spark, landing, name="sdmx_out_of_order")
+    assert _rows(out) == _rows(jobs.flatten_observations(spark, odd))
+    q = loads.quarantine_table(spark, "sdmx_out_of_order")
+    assert _rows(q) == _rows(jobs.quarantine_bad_observations(spark, odd))
