@@ -59,12 +59,24 @@ class Analysis:
 
     # -- loads ---------------------------------------------------------------
 
+    def latest_values(self) -> DataFrame:
+        """The current record of every (indicator, economy, year) over all landed values (stored)."""
+        return self._stage("latest_values", lambda: survey.latest_values(self.tables.indicator_values))
+
+    def survey_records(self) -> DataFrame:
+        """Current value records of the survey dataset, null values included (stored)."""
+        t = self.tables
+        return self._stage(
+            "survey_records",
+            lambda: survey.survey_records(t.data_sources, t.indicator_catalog, t.indicator_values, self.dataset_name),
+            dataset=self.dataset_name,
+        )
+
     def survey_panel(self) -> DataFrame:
         """Long survey panel of the dataset, all years (stored)."""
-        t = self.tables
         return self._stage(
             "survey_panel",
-            lambda: survey.survey_panel(t.data_sources, t.indicator_catalog, t.indicator_values, self.dataset_name),
+            lambda: survey.panel_from_records(self.survey_records()),
             dataset=self.dataset_name,
         )
 

@@ -97,9 +97,7 @@ def filter_period(spark: SparkSession, source_dir: str, year: int = defaults.ANA
 
 def drop_sparse_rows(spark: SparkSession, source_dir: str, thresh: int = 3) -> DataFrame:
     """Economy-years of the survey with at least ``thresh`` non-null cells (name and year count)."""
-    t = _tables(spark, source_dir)
-    recs = survey.survey_records(t.data_sources, t.indicator_catalog, t.indicator_values)
-    return clean.drop_sparse_rows(recs, thresh)
+    return clean.drop_sparse_rows(_analysis(spark, source_dir).survey_records(), thresh)
 
 
 def drop_empty_indicators(spark: SparkSession, source_dir: str, thresh: int = 1,
@@ -164,7 +162,7 @@ def validate_value_records(spark: SparkSession, source_dir: str, limits: dict[st
 
 def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per indicator and year: current records, records with a value, reporting economies."""
-    return stats.indicator_coverage(survey.latest_values(_tables(spark, source_dir).indicator_values))
+    return stats.indicator_coverage(_analysis(spark, source_dir).latest_values())
 
 
 def approx_distinct_reporters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +172,7 @@ def approx_distinct_reporters(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_median_by_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median of each indicator and year over current records."""
-    return stats.approx_median_by_indicator(survey.latest_values(_tables(spark, source_dir).indicator_values))
+    return stats.approx_median_by_indicator(_analysis(spark, source_dir).latest_values())
 
 
 # -- SDMX service ---------------------------------------------------------------
