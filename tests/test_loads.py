@@ -126,3 +126,11 @@ def test_sdmx_stream_in_batches_out_of_order(spark, odd):
     assert _rows(out) == _rows(jobs.flatten_observations(spark, odd))
     q = loads.quarantine_table(spark, "sdmx_out_of_order")
     assert _rows(q) == _rows(jobs.quarantine_bad_observations(spark, odd))
+
+
+def test_full_run_resumes_from_stored_steps(spark, sf0001):
+    first = {r["step"]: r for r in jobs.full_analysis_run(spark, sf0001).collect()}
+    second = {r["step"]: r for r in jobs.full_analysis_run(spark, sf0001).collect()}
+    assert set(first) == set(second)
+    assert all(r["reused"] for r in second.values())
+    assert all(first[s]["rows"] == second[s]["rows"] for s in first)
