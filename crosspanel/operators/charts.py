@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel import defaults
+from crosspanel.operators.quantiles import exact_quantiles
 from crosspanel.operators.stats import QUARTILES, family_members
 
 
@@ -28,11 +29,9 @@ def box_stats(cross_section: DataFrame, families: Sequence[str] = defaults.FAMIL
         F.bool_and(~F.col("indicator_name").contains("%")).alias("log_axis")
     )
     vals = members.filter(F.col("value").isNotNull())
-    q = vals.groupBy("family", "indicator_name").agg(
-        F.count("*").alias("n"), F.percentile("value", F.array(*[F.lit(p) for p in QUARTILES])).alias("_q")
-    ).select(
+    q = exact_quantiles(vals, ["family", "indicator_name"], "value", QUARTILES).select(
         "family", "indicator_name", "n",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.col("q_0").alias("q1"), F.col("q_1").alias("median"), F.col("q_2").alias("q3"),
     )
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(

@@ -1,10 +1,10 @@
 """Summary statistics, medians, ranks and indicator families.
 
-Exact quartiles use Spark's ``percentile`` (linear interpolation between
-order statistics at position p·(n−1)); its buffer holds a group's distinct
-values, which is right for groups bounded by the number of economies.  For
-groups that grow with the data (all records of one indicator and year) use
-the approximate operators, whose sketches are merged across tasks.
+Exact quartiles and medians (linear interpolation between order statistics
+at position p·(n−1)) come from ``exact_quantiles``, which brackets the ranks
+with a mergeable sketch and only gathers the bracket, so a group holding a
+large share of the rows never lands whole in one task.  The approximate
+operators stop at the sketch.
 """
 
 from __future__ import annotations
@@ -17,30 +17,37 @@ from pyspark.sql import types as T
 
 from crosspanel import defaults
 from crosspanel.functions import family_matches, nan_to_null
+from crosspanel.operators.quantiles import exact_quantiles, join_on_keys
 
 QUARTILES = [0.25, 0.5, 0.75]
 
 
 def describe_long(df: DataFrame, group_cols: Sequence[str], value_col: str = "value") -> DataFrame:
-    """Per group: count, mean, sample deviation, min, q25, median, q75 and max of non-null values."""
+    """Per group: count, mean, sample deviation, min, q25, median, q75 and max of non-null values.
+
+    Moments come from one combined aggregation; the quartiles from
+    ``exact_quantiles``, which never gathers a whole group in one task.
+    A group without values keeps its row with count 0 and nulls elsewhere.
+    """
     v = F.col(value_col)
-    agg = df.groupBy(*group_cols).agg(
+    moments = df.groupBy(*group_cols).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"),
         F.min(v).alias("min"),
-        F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES])).alias("_q"),
         F.max(v).alias("max"),
     )
-    return agg.select(
+    q = exact_quantiles(df, group_cols, value_col, QUARTILES).drop("n")
+    out = join_on_keys(moments, q, group_cols, "left")
+    return out.select(
         *group_cols,
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q75"),
+        F.col("q_0").alias("q25"),
+        F.col("q_1").alias("median"),
+        F.col("q_2").alias("q75"),
         "max",
     )
 
@@ -62,9 +69,10 @@ def describe_wide(df: DataFrame, columns: Sequence[str], name: str = "variable")
 
 def median_by_indicator(panel: DataFrame) -> DataFrame:
     """``(indicator_name, date, n, median)``: exact median per indicator and year."""
-    return panel.groupBy("indicator_name", "date").agg(
-        F.count("*").alias("n"), F.median("value").alias("median")
-    )
+    counts = panel.groupBy("indicator_name", "date").agg(F.count("*").alias("n"))
+    med = exact_quantiles(panel, ["indicator_name", "date"], "value", [0.5]).select(
+        "indicator_name", "date", F.col("q_0").alias("median"))
+    return join_on_keys(counts, med, ["indicator_name", "date"], "left")
 
 
 def approx_median_by_indicator(records: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -126,7 +134,8 @@ def family_members(df: DataFrame, families: Sequence[str] = defaults.FAMILIES) -
 def member_medians(cross_section: DataFrame, families: Sequence[str] = defaults.FAMILIES) -> DataFrame:
     """``(family, indicator_name, median)`` of every member with at least one non-null value."""
     rows = family_members(cross_section.filter(F.col("value").isNotNull()), families)
-    return rows.groupBy("family", "indicator_name").agg(F.median("value").alias("median"))
+    med = exact_quantiles(rows, ["family", "indicator_name"], "value", [0.5])
+    return med.select("family", "indicator_name", F.col("q_0").alias("median"))
 
 
 def rank_by_median(cross_section: DataFrame, families: Sequence[str] = defaults.FAMILIES) -> DataFrame:

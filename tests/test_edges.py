@@ -230,3 +230,25 @@ def test_split_is_repeatable_and_order_free(spark):
     a = {r["country_name"]: r["is_test"] for r in features.train_test_split(names, 10).collect()}
     b = {r["country_name"]: r["is_test"] for r in features.train_test_split(names.repartition(7), 10).collect()}
     assert a == b and 20 < sum(a.values()) < 60
+
+
+def test_exact_quantiles_match_percentile_on_hot_groups(spark):
+    import random
+
+    from crosspanel.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    rows = [("big", rnd.gauss(0, 1)) for _ in range(3000)] + [("big", 0.5)] * 2000
+    rows += [("dups", float(i % 3)) for i in range(500)] + [("one", 7.0), (None, 1.0), (None, 4.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    bracketed = exact_quantiles(df, ["g"], "v", probs, accuracy=400, gather_limit=None)
+    gathered = exact_quantiles(df, ["g"], "v", probs)
+    got = {r["g"]: [r[f"q_{i}"] for i in range(5)] for r in bracketed.collect()}
+    other = {r["g"]: [r[f"q_{i}"] for i in range(5)] for r in gathered.collect()}
+    assert set(other) == set(got) and all(other[g] == pytest.approx(got[g], rel=1e-12) for g in got)
+    ref = {r["g"]: r["q"] for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect() if r["q"] is not None}
+    assert set(got) == set(ref)
+    for g, q in ref.items():
+        assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-12)
