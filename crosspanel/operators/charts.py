@@ -123,9 +123,10 @@ def group_density(
     Bandwidth h = s·n^(−1/5) (Scott's rule with the sample deviation); the
     grid spans min − 3h to max + 3h.  Each value contributes to every grid
     point of its group: the per-group parameters (one row per variable and
-    group) are broadcast, every row emits ``points`` kernel terms, and the
-    terms are summed with a map-side combined aggregation, so a large group
-    is spread over all tasks.
+    group, joined back and broadcast when Spark finds them small) go with
+    each row, every row emits ``points`` kernel terms, and the terms are
+    summed with a map-side combined aggregation, so a large group is spread
+    over all tasks.
     """
     variables = list(variables or plotted_variables())
     long = feature_rows.filter(F.col("income_group").isNotNull()).select(
@@ -139,7 +140,7 @@ def group_density(
     params = params.withColumn("lo", F.col("mn") - 3 * F.col("h")).withColumn(
         "step", (F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1)
     )
-    joined = long.join(F.broadcast(params.select("variable", "income_group", "n", "h", "lo", "step")),
+    joined = long.join(params.select("variable", "income_group", "n", "h", "lo", "step"),
                        ["variable", "income_group"], "inner")
     grid = joined.select(
         "variable", "income_group", "n", "h", "lo", "step", "x",
