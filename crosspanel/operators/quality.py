@@ -64,7 +64,11 @@ def gate_value_records(checks: DataFrame, limits: Mapping[str, int], fail: bool
 
     Brings the seven counts to the driver and returns ``{check: exceeded}``.
     """
-    counts = {r["check"]: r["n"] for r in checks.collect()}
+    return gate_counts({r["check"]: r["n"] for r in checks.collect()}, limits, fail)
+
+
+def gate_counts(counts: Mapping[str, int], limits: Mapping[str, int], fail: bool = True) -> dict[str, bool]:
+    """``{check: exceeded}`` for collected counts; raises ``CheckFailed`` when asked to fail."""
     exceeded = {c: counts.get(c, 0) > lim for c, lim in limits.items()}
     if fail and any(exceeded.values()):
         bad = ", ".join(f"{c}={counts.get(c, 0)} > {limits[c]}" for c, e in exceeded.items() if e)

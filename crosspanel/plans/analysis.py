@@ -224,7 +224,7 @@ class Analysis:
         3 × k fits need no further pass.  Scoring is one grouped aggregation.
         """
         cols = self.feature_columns()
-        rows = features.kfold_assign(self.model_rows(), self.folds).persist()
+        rows = features.kfold_assign(self.model_rows(), self.folds)
         lin, poly = models.training_factors(rows, cols, F.col("fold"))
         fits = {}
         for k in sorted(lin):

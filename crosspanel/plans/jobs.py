@@ -154,10 +154,10 @@ def validate_value_records(spark: SparkSession, source_dir: str, limits: dict[st
     checks = quality.validate_value_records(t.indicator_values, t.indicator_catalog, t.economies)
     if limits is None:
         return checks
-    checks = checks.persist()
-    exceeded = quality.gate_value_records(checks, limits, fail)
-    flags = spark.createDataFrame(sorted(exceeded.items()), "check string, exceeded boolean")
-    return checks.join(flags, "check", "left").fillna(False, ["exceeded"])
+    counts = {r["check"]: r["n"] for r in checks.collect()}
+    exceeded = quality.gate_counts(counts, limits, fail)
+    rows = [(c, counts[c], exceeded.get(c, False)) for c in quality.VALUE_CHECKS]
+    return spark.createDataFrame(rows, "check string, n bigint, exceeded boolean")
 
 
 def indicator_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
