@@ -26,33 +26,36 @@ def validate_value_records(
 ) -> DataFrame:
     """``(check, n)``: rows failing each landing check; always all seven checks.
 
-    One pass over the records counts the value checks; the catalogue and the
-    country list join in as small per-key tables (the economy side is
-    aggregated to one row per code first).  Repeated rows are counted by a
-    grouping over all columns with map-side combining.
+    One pass: identical rows are grouped first (map-side combined, so a
+    large group of copies collapses inside each task), and every check is
+    then counted on the distinct rows weighted by their copies.  The
+    catalogue and the country list (aggregated to one row per code) join the
+    distinct rows, not the landed ones.
     """
+    rows = indicator_values.groupBy(*indicator_values.columns).agg(F.count("*").alias("_copies"))
     ids = indicator_catalog.select(F.col("id").alias("_iid")).distinct().withColumn("_known_ind", F.lit(True))
     codes = economies.groupBy(F.col("iso2code").alias("_code")).agg(F.collect_set("name").alias("_names"))
-    rec = indicator_values.join(ids, indicator_values.indicator_id == ids._iid, "left")
+    rec = rows.join(ids, rows.indicator_id == ids._iid, "left")
     rec = rec.join(codes, rec.country_id == codes._code, "left")
     v = F.col("value")
     known_econ = F.col("_code").isNotNull()
+    copies = F.col("_copies")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
+
     counts = rec.agg(
-        F.count_if(v.isNull()).alias("null_value"),
-        F.count_if(F.isnan(v)).alias("nan_value"),
-        F.count_if(v <= 0).alias("non_positive"),
-        F.count_if(F.col("_known_ind").isNull()).alias("unknown_indicator"),
-        F.count_if(~known_econ).alias("unknown_economy"),
-        F.count_if(known_econ & ~F.array_contains(F.col("_names"), F.col("country_value"))).alias("name_mismatch"),
-    )
-    repeats = indicator_values.groupBy(*indicator_values.columns).agg(F.count("*").alias("_c")).agg(
-        F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("repeated_row")
+        weighted(v.isNull()).alias("null_value"),
+        weighted(F.isnan(v)).alias("nan_value"),
+        weighted(v <= 0).alias("non_positive"),
+        weighted(F.col("_known_ind").isNull()).alias("unknown_indicator"),
+        weighted(~known_econ).alias("unknown_economy"),
+        weighted(known_econ & ~F.array_contains(F.col("_names"), F.col("country_value"))).alias("name_mismatch"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"),
     )
-    stacked_a = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("n")) for c in VALUE_CHECKS[:-1]
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("check"), F.col(c).alias("n")) for c in VALUE_CHECKS
     ])))
-    stacked_b = repeats.select(F.lit("repeated_row").alias("check"), F.col("repeated_row").cast("long").alias("n"))
-    return stacked_a.unionByName(stacked_b)
 
 
 class CheckFailed(RuntimeError):
