@@ -24,6 +24,16 @@ from crosspanel.sources.tables import Tables
 
 @dataclass
 class Analysis:
+    """One run of the analysis over one source folder.
+
+    Parameters (year, dataset, target, SDMX terms and years, families, seed,
+    folds) default to the study's settings.  Stage methods (``survey_panel``,
+    ``sdmx_panel``, ``cross_section``, ``representatives``, ``features``, ...)
+    return DataFrames; with a ``store`` they are written once to the shared
+    folder and read back.  Model methods bring only small factors and
+    coefficients to the driver.
+    """
+
     spark: SparkSession
     source_dir: str
     store: StageStore | None = None
