@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import tempfile
 
 import pytest
@@ -94,11 +95,19 @@ def test_approx_median_rank(spark, odd):
         assert any(abs(k - r.n / 2) <= 0.001 * r.n + 1 for k in ranks)
 
 
-@pytest.mark.parametrize("name", ["clean_cross_section", "prepare_features", "box_stats", "validate_value_records",
-                                  "flatten_observations", "group_density", "indicator_coverage"])
-def test_plans_have_no_row_python(spark, sf001, name):
-    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+JOB_NAMES = sorted(
+    name for name, fn in vars(jobs).items()
+    if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
+    and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
+)
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_plans_have_no_cross_join_or_row_python(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan, f"{name}: {node}"
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
