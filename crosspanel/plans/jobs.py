@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,8 @@ from crosspanel import defaults
 from crosspanel.operators import charts, clean, features, models, quality, stats
 from crosspanel.operators.upsert import CurrentValues
 from crosspanel.plans.analysis import Analysis
-from crosspanel.sources import csv as csv_io
 from crosspanel.sources import sdmx, survey
-from crosspanel.sources.store import optional_store, shared_dir
+from crosspanel.sources.store import StageStore, optional_store, shared_dir
 from crosspanel.sources.tables import Tables, table_path
 from crosspanel.streaming import loads
 
@@ -281,11 +279,16 @@ CROSS_SECTION_SCHEMA = T.StructType([
 
 
 def csv_export_cross_section(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the cross-section as a headed CSV folder and read it back with its schema."""
-    cs = _analysis(spark, source_dir).cross_section()
-    path = f"{shared_dir(spark)}/crosspanel/exports/clean_cross_section/{uuid.uuid4().hex}"
-    csv_io.write_csv(cs.select(*CROSS_SECTION_SCHEMA.fieldNames()), path)
-    return csv_io.read_csv(spark, path, CROSS_SECTION_SCHEMA)
+    """Write the cross-section as a headed CSV folder (once) and read it back with its schema."""
+    a = _analysis(spark, source_dir)
+    store = a.store or StageStore(spark, shared_dir(spark))
+    return store.materialize_csv(
+        "clean_cross_section_csv",
+        lambda: a.cross_section().select(*CROSS_SECTION_SCHEMA.fieldNames()),
+        CROSS_SECTION_SCHEMA,
+        source=source_dir,
+        year=a.year,
+    )
 
 
 def select_by_pattern(spark: SparkSession, source_dir: str, pattern: str = "Account") -> DataFrame:

@@ -129,6 +129,23 @@ class StageStore:
         return self.spark.read.parquet(found)
 
 
+    def materialize_csv(
+        self,
+        stage: str,
+        build: Callable[[], DataFrame],
+        schema,
+        **params,
+    ) -> DataFrame:
+        """Like ``materialize``, as a headed CSV folder read back with a declared schema."""
+        from crosspanel.sources.csv import read_csv, write_csv
+
+        found = self.find(stage, **params)
+        if found is None:
+            found = f"{self.stage_path(stage, **params)}/attempt={uuid.uuid4().hex}"
+            write_csv(build(), found)
+        return read_csv(self.spark, found, schema)
+
+
 class VersionedTable:
     """A table whose every change is a new, complete version folder.
 
