@@ -52,3 +52,31 @@ def test_gate_raises_over_limit(spark, odd):
         jobs.validate_value_records(spark, odd, limits={"null_value": counts["null_value"] - 1})
     flagged = jobs.validate_value_records(spark, odd, limits={"null_value": counts["null_value"]}, fail=False)
     assert not any(r["exceeded"] for r in flagged.collect())
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    sizes=st.lists(st.integers(min_value=1, max_value=400), min_size=1, max_size=4),
+    distinct=st.integers(min_value=1, max_value=50),
+    seed=st.integers(min_value=0, max_value=10_000),
+    accuracy=st.sampled_from([40, 200]),
+)
+def test_bracketed_quantiles_equal_percentile(spark, sizes, distinct, seed, accuracy):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from crosspanel.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(seed)
+    rows = [(f"g{i}", float(rnd.randrange(distinct)) + rnd.random() * (distinct > 25))
+            for i, n in enumerate(sizes) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    got = {r["g"]: [r[f"q_{i}"] for i in range(5)]
+           for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, gather_limit=None).collect()}
+    ref = {r["g"]: r["q"] for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert set(got) == set(ref)
+    for g in ref:
+        assert got[g] == pytest.approx(ref[g], rel=1e-12, abs=1e-12)
