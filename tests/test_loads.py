@@ -143,3 +143,15 @@ def test_full_run_resumes_from_stored_steps(spark, sf0001):
     assert set(first) == set(second)
     assert all(r["reused"] for r in second.values())
     assert all(first[s]["rows"] == second[s]["rows"] for s in first)
+
+
+def test_density_curves_integrate_to_one(spark, sf001):
+    import numpy as np
+
+    curves = jobs.group_density(spark, sf001).toPandas()
+    assert len(curves) > 0
+    for _, c in curves.groupby(["variable", "income_group"]):
+        c = c.sort_values("point_index")
+        assert len(c) == 200
+        area = float(np.sum((c.density.to_numpy()[1:] + c.density.to_numpy()[:-1]) / 2 * np.diff(c.x.to_numpy())))
+        assert 0.98 < area < 1.001
