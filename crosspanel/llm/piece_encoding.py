@@ -9,16 +9,23 @@ different one.  Every segmentation decodes to the text it was made from.
 from __future__ import annotations
 
 import heapq
+import itertools
 import re
+import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Segmentations of a word that occur; the words of a text take turns, starting at one set by its digest.
-VARIANTS = 4
-#: Words whose pieces a task remembers.
+VARIANTS = 2
+#: Words whose pieces a task remembers, and characters of text it encodes at once.
 REMEMBERED = 400_000
+PART_CHARS = 2_000_000
+#: Longer words are merged one by one, from a heap.
+SHORT = 32
+NONE = np.iinfo(np.int64).max
 
 
 class Pieces:
@@ -48,6 +55,46 @@ class Pieces:
         crossing = re.compile(r"[^ ] |\n.|.\n", re.DOTALL)
         if not all(self.bytes) or any(crossing.search(piece) for piece in self.ids):
             raise ValueError("the vocabulary needs all bytes, and no piece may cross the start of a word or a line")
+        # Order in which pieces are merged; pieces of equal score have equal rank.
+        self.rank = np.unique(-np.array(self.scores), return_inverse=True)[1].astype(np.int64)
+        self.char = np.full(0x110000, -1, dtype=np.int64)
+        for piece, k in self.ids.items():
+            if len(piece) == 1:
+                self.char[ord(piece)] = k
+        pairs = {
+            self.ids[piece[:at]] * len(self.raw) + self.ids[piece[at:]]: k
+            for piece, k in self.ids.items()
+            for at in range(1, len(piece))
+            if piece[:at] in self.ids and piece[at:] in self.ids
+        }
+        self.bits = max(4, len(pairs).bit_length() + 2)
+        self.slots, self.merged = np.full(1 << self.bits, -1), np.full(1 << self.bits, -1)
+        left = np.array(list(pairs), dtype=np.int64)
+        into = np.array(list(pairs.values()), dtype=np.int64)
+        slot, self.tries = self._slot(left), 0
+        while len(left):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]], self.merged[slot[free]] = left[free], into[free]
+            left, into, slot = (x[self.slots[slot] != left] for x in (left, into, (slot + 1) % len(self.slots)))
+            self.tries += 1
+
+    def _slot(self, pair: np.ndarray) -> np.ndarray:
+        return ((pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of pieces makes, or -1."""
+        pair = left * len(self.raw) + right
+        slot = self._slot(pair)
+        out = np.where(self.slots[slot] == pair, self.merged[slot], -1)
+        open_ = np.flatnonzero((out < 0) & (self.slots[slot] >= 0))
+        for step in range(1, self.tries):
+            if len(open_) == 0:
+                break
+            at = (slot[open_] + step) % len(self.slots)
+            hit = self.slots[at] == pair[open_]
+            out[open_[hit]] = self.merged[at[hit]]
+            open_ = open_[~hit & (self.slots[at] >= 0)]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded; the blank put before it is taken off."""
@@ -105,22 +152,93 @@ def segment(pieces: Pieces, word: str, dropout: float = 0.0, key: int = 0) -> tu
     return tuple(out)
 
 
+def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: int = 0) -> list[tuple[int, ...]]:
+    """What ``segment`` gives for each word, for many short words side by side.
+
+    Every round takes the best candidate of each word.
+    """
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+    symbol = pieces.char[chars]
+    word = np.repeat(np.arange(len(words)), lengths)
+    place = np.arange(len(symbol)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    limit = np.uint64(int(dropout * (1 << 32)))
+
+    def worth(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Order and merged piece of the candidates that begin at the given symbols."""
+        after = np.minimum(at + 1, len(symbol) - 1)
+        left, right = symbol[at], symbol[after]
+        possible = (after > at) & (word[after] == word[at]) & (left >= 0) & (right >= 0)
+        both = np.where(possible, pieces.joined(left, right), -1)
+        if limit:
+            mixed = np.uint64(key) ^ (place[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            mixed ^= both.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            both[(mixed >> np.uint64(32)) < limit] = -1
+        return np.where(both < 0, NONE, pieces.rank[both] * SHORT + place[at]), both
+
+    order, both = worth(np.arange(len(symbol)))
+    done = []
+    while len(symbol):
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        best = np.repeat(np.minimum.reduceat(order, first), np.diff(np.append(first, len(word))))
+        over = best == NONE
+        if over.any():
+            done.append((word[over], place[over], symbol[over]))
+            left = ~over
+            symbol, word, place, order, both, best = (x[left] for x in (symbol, word, place, order, both, best))
+        merge = np.flatnonzero(order == best)
+        symbol[merge] = both[merge]
+        stays = np.ones(len(symbol), dtype=bool)
+        stays[merge + 1] = False
+        merge -= np.arange(len(merge))
+        symbol, word, place, order, both = (x[stays] for x in (symbol, word, place, order, both))
+        changed = np.concatenate([merge, merge[merge > 0] - 1])
+        order[changed], both[changed] = worth(changed)
+    word, place, symbol = (np.concatenate(x) for x in zip(*done))
+    by_word = np.argsort(word, kind="stable")
+    word, place, symbol = word[by_word], place[by_word], symbol[by_word]
+    flat, ends = symbol.tolist(), np.cumsum(np.bincount(word, minlength=len(words))).tolist()
+    out = [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+    # Characters without a piece are written as their bytes.
+    for k in np.unique(word[symbol < 0]).tolist():
+        own = slice(*np.searchsorted(word, [k, k + 1]))
+        parts = (
+            [s] if s >= 0 else [pieces.bytes[b] for b in words[k][at].encode()]
+            for at, s in zip(place[own].tolist(), symbol[own].tolist())
+        )
+        out[k] = tuple(itertools.chain.from_iterable(parts))
+    return out
+
+
 class Remembered(dict):
     """Pieces of the words of one variant, worked out when first asked for."""
 
     def __init__(self, pieces: Pieces, dropout: float, key: int):
         super().__init__()
         self.given = pieces, dropout, key
+        self.latest: set[str] = set()
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        pieces, dropout, key = self.given
-        if len(self) >= REMEMBERED // VARIANTS:
-            self.clear()
-        found = segment(pieces, word, dropout, key)
-        if len(word) <= 32:
+        found = segment(*self.given[:1], word, *self.given[1:])
+        if len(word) <= SHORT:
             self[word] = found
         return found
 
+    def prepare(self, words: set[str]) -> None:
+        """Work out short words that are not known yet, all at once.
+
+        Once the memory is full, what was added last makes room; the words met
+        first, the common ones among them, stay.
+        """
+        if len(self) > REMEMBERED // VARIANTS:
+            for word in self.latest:
+                self.pop(word, None)
+        self.latest = words - self.keys()
+        short = [w for w in self.latest if len(w) <= SHORT]
+        if short:
+            self.update(zip(short, segment_many(self.given[0], short, *self.given[1:])))
+
 
 class Encoder:
     def __init__(self, model: bytes, dropout: float, seed: int):
@@ -128,39 +246,47 @@ class Encoder:
         keys = [((seed * VARIANTS + v + 1) * 0xA0761D6478BD642F) & 0xFFFFFFFFFFFFFFFF for v in range(VARIANTS)]
         self.variants = [Remembered(self.pieces, dropout, key) for key in keys]
 
-    def encode(self, text: str, turn: int) -> list[int]:
-        """The piece ids of a text; ``turn`` says which variant its first word takes."""
-        words = WORD.findall(" " + text)
-        found: list = [None] * len(words)
-        for v in range(VARIANTS):
-            found[v::VARIANTS] = map(self.variants[(turn + v) % VARIANTS].__getitem__, words[v::VARIANTS])
-        return [k for word in found for k in word]
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The piece ids of each text.  Where a text starts in the variants depends on the text alone."""
+        split = [WORD.findall(" " + text) if text else [] for text in texts]
+        turns = [zlib.crc32(text[:64].encode()) + len(text) for text in texts]
+        for v, variant in enumerate(self.variants):
+            variant.prepare(set().union(*(words[(v - turn) % VARIANTS :: VARIANTS] for words, turn in zip(split, turns))))
+        out = []
+        for words, turn in zip(split, turns):
+            found: list = [()] * len(words)
+            for v in range(VARIANTS):
+                found[v::VARIANTS] = map(self.variants[(turn + v) % VARIANTS].__getitem__, words[v::VARIANTS])
+            out.append(list(itertools.chain.from_iterable(found)))
+        return out
+
+
+def _parts(texts: list):
+    """Stretches of a list of texts with a bounded number of characters each."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        size += len(text or "")
+        if size >= PART_CHARS or at == len(texts) - 1:
+            yield start, at + 1
+            start, size = at + 1, 0
 
 
 def _encode(model: bytes, dropout: float, seed: int):
     def run(batches):
-        import zlib
-
         encoder = Encoder(model, dropout, seed)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids, same = [], []
-                for text in part.column(1).to_pylist():
-                    if text is None:
-                        ids.append(None)
-                        same.append(None)
-                        continue
-                    found = encoder.encode(text, zlib.crc32(text[:64].encode()) + len(text)) if text else []
-                    same.append(encoder.pieces.decode(found) == text)
-                    ids.append(pa.array(found, pa.int32()))
-                offsets = [0]
-                for found in ids:
-                    offsets.append(offsets[-1] + (0 if found is None else len(found)))
-                flat = pa.concat_arrays([x for x in ids if x is not None] or [pa.array([], pa.int32())])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat, mask=pa.array([x is None for x in ids]))
+            texts = batch.column(1).to_pylist()
+            for low, high in _parts(texts):
+                part = texts[low:high]
+                found = encoder.encode([text or "" for text in part])
+                missing = np.array([text is None for text in part])
+                same = [encoder.pieces.decode(ids) == (text or "") for ids, text in zip(found, part)]
+                offsets = np.append(0, np.cumsum([len(ids) for ids in found])).astype(np.int32)
+                flat = np.fromiter(itertools.chain.from_iterable(found), dtype=np.int32, count=offsets[-1])
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=pa.array(missing))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), lists, pa.array(same, pa.bool_())], names=["doc_id", "token_ids", "lossless"]
+                    [batch.column(0).slice(low, high - low), lists, pa.array(same, mask=missing)],
+                    names=["doc_id", "token_ids", "lossless"],
                 )
 
     return run

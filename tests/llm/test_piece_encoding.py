@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from crosspanel.llm.piece_encoding import Encoder, decode_pieces, encode_pieces
+from crosspanel.llm.piece_encoding import Encoder, Pieces, decode_pieces, encode_pieces, segment, segment_many
 
 TEXTS = [None, "", " ", "  two  blanks ", "line\nbreaks \n\n x", "the ▁ mark", "日本語のテキスト𝄞", "x" * 3000, "tab\tand\r\0"]
 
@@ -25,8 +25,15 @@ def test_equals_library_without_dropout(model):
     rnd = random.Random(4)
     texts = [t for t in TEXTS if t and "▁" not in t]
     texts += ["".join(rnd.choice("thea  inonr\n,.é日") for _ in range(200)) for _ in range(50)]
-    for text in texts:
-        assert encoder.encode(text, 3) == library.encode(text)
+    assert encoder.encode(texts) == library.encode(texts)
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_many_words_equal_one_by_one(model, dropout):
+    pieces = Pieces(model)
+    rnd = random.Random(6)
+    words = ["".join(rnd.choice(" theaionrsé\t𝄞") for _ in range(rnd.randrange(1, 30))) for _ in range(3000)]
+    assert segment_many(pieces, words, dropout, 99) == [segment(pieces, w, dropout, 99) for w in words]
 
 
 def test_dropout_varies_and_decodes(spark, model):
