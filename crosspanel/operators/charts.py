@@ -71,8 +71,8 @@ def choropleth_values(
         "country_name", "indicator_name", "value"
     )
     if target_name in indicators:
-        tgt = cross_section.select("country_name", F.lit(target_name).alias("indicator_name"),
-                                   F.col("gdp_per_capita").alias("value"))
+        tgt = cross_section.groupBy("country_name").agg(F.max("gdp_per_capita").alias("value"))
+        tgt = tgt.select("country_name", F.lit(target_name).alias("indicator_name"), "value")
         vals = vals.unionByName(tgt)
     econ = economies.select(F.col("id").alias("_id"), F.col("name").alias("country_name"))
     by_id = econ.join(vals, "country_name", "inner").groupBy("_id", "indicator_name").agg(

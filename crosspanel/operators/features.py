@@ -148,26 +148,28 @@ def polynomial_features(df: DataFrame, columns: Sequence[str] = defaults.FEATURE
     return df.select("country_name", F.inline(arr))
 
 
-def ordered_rank(df: DataFrame, order_col: str) -> DataFrame:
+def ordered_rank(df: DataFrame, order_col: str, ranges: int = 64) -> DataFrame:
     """Adds ``_rank`` (0-based) and ``_n`` in ``order_col`` order without a single-partition window.
 
-    The rows are range-partitioned on the key, numbered inside each range,
-    and shifted by the sizes of the earlier ranges; only the per-range counts
-    (one row per partition) meet in one place.
+    A bounded sample of the keys gives the ends of up to ``ranges`` key ranges.
+    Each row's range follows from its key alone, so counting the ranges and
+    numbering the rows inside them always agree, however rows are dealt out.
     """
-    ranged = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)) - 1
-    )
-    counts = ranged.groupBy("_pid").agg(F.count("*").alias("_cnt"))
-    w = Window.orderBy("_pid")
-    offsets = counts.select(
-        "_pid",
-        F.coalesce(F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_cnt").over(Window.partitionBy()).alias("_n"),
-    )
-    out = local.join(F.broadcast(offsets), "_pid", "inner")
-    return out.withColumn("_rank", F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+    key = F.col(order_col)
+    sample = df.select(key.alias("k")).orderBy(F.xxhash64("k"), "k").limit(20 * ranges).collect()
+    ends = sorted({r["k"] for r in sample if r["k"] is not None})[19::20]
+    range_no = F.lit(0)
+    for end in ends:
+        range_no = range_no + F.when(key > end, 1).otherwise(0)
+    tagged = df.withColumn("_range", range_no)
+    counts = {r["_range"]: r["count"] for r in tagged.groupBy("_range").count().collect()}
+    offsets, total = [], 0
+    for tag in range(len(ends) + 1):
+        offsets.append(F.lit(total).cast("long"))
+        total += counts.get(tag, 0)
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    rank = F.element_at(F.array(*offsets), F.col("_range") + 1) + inside
+    return tagged.withColumn("_rank", rank).withColumn("_n", F.lit(total)).drop("_range")
 
 
 def kfold_assign(df: DataFrame, k: int = defaults.FOLDS, key: str = "country_name") -> DataFrame:

@@ -39,7 +39,7 @@ _R_SCHEMA = T.StructType(
     ]
 )
 
-# Factors are merged in groups of this many until few enough remain to collect.
+# Factors per group that reach the driver.
 FAN_IN = 64
 
 
@@ -47,20 +47,16 @@ FAN_IN = 64
 def qr_factors(df: DataFrame, columns: Sequence[Column], group: Column | None = None) -> dict[int, np.ndarray]:
     """R factor of the rows ``columns`` per group (an integer column), computed on the executors.
 
-    Each task factors its own rows; the factors are then merged in a tree,
-    ``FAN_IN`` at a time, by grouped ``applyInPandas`` steps until at most
-    ``FAN_IN`` per group remain.  The driver receives at most
+    Each task factors its own rows; one grouped ``applyInPandas`` step then
+    merges the factors into ``FAN_IN`` per group.  The driver receives at most
     ``FAN_IN × #groups × width`` rows, whatever the number of rows or tasks.
     """
     width = len(columns)
     g = (group if group is not None else F.lit(0)).cast("long").alias("grp")
     rows = df.select(g, F.array(*[c.cast("double") for c in columns]).alias("x"))
     parts = rows.mapInPandas(partition_factors(width), _R_SCHEMA)
-    spread = rows.rdd.getNumPartitions()
-    while spread > FAN_IN:
-        spread = -(-spread // FAN_IN)
-        parts = parts.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("long"))
-        parts = parts.groupBy("grp", "part").applyInPandas(merge_factors, _R_SCHEMA)
+    parts = parts.withColumn("part", F.pmod("part", F.lit(FAN_IN)))
+    parts = parts.groupBy("grp", "part").applyInPandas(merge_factors, _R_SCHEMA)
     stacks: dict[int, list] = {}
     for p in parts.collect():
         stacks.setdefault(p["grp"], []).append(p["r"])

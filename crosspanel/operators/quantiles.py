@@ -1,9 +1,8 @@
 """Exact quantiles with linear interpolation, without gathering a large group in one task.
 
 Spark's ``percentile`` merges every distinct value of a group into one buffer,
-so a group holding a large share of the rows lands whole in one task.  That is
-fine up to a checked size; beyond it the work is split so that nothing larger
-than a bounded bracket meets:
+so a group holding a large share of the rows lands whole in one task.  Here
+the work is split so that nothing larger than a bounded bracket meets:
 
 1. per group, a mergeable quantile sketch (``percentile_approx``) gives
    values L ≤ x(lo) and U ≥ x(hi) around each target rank, where the exact
@@ -25,9 +24,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 
-# Largest group (values) that ``percentile`` may gather in one task.
-GATHER_LIMIT = 1_000_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other, as grouping treats them."""
@@ -43,32 +39,17 @@ def exact_quantiles(
     value_col: str,
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
-    gather_limit: int | None = GATHER_LIMIT,
 ) -> DataFrame:
     """``(*group_cols, n, q_0, q_1, ...)``: exact quantiles of non-null values per group.
 
     ``q_i`` is the value at position probs[i]·(n−1) of the sorted values,
     interpolated linearly between neighbours (the ``percentile`` rule).
     Groups without values do not appear.
-
-    Like a broadcast threshold, the method depends on a checked size: one
-    aggregation finds the largest group, and when every group has at most
-    ``gather_limit`` values the built-in ``percentile`` gathers each group in
-    one task; otherwise (or with ``gather_limit=None``) the bracketed method
-    runs.
     """
     g = list(group_cols)
     probs = [float(p) for p in probs]
     k = len(probs)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if gather_limit is not None:
-        largest = vals.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-        if largest <= gather_limit:
-            gathered = vals.groupBy(*g).agg(
-                F.count("*").alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q")
-            )
-            return gathered.select(*g, "n", *[F.col("_q")[i].alias(f"q_{i}") for i in range(k)])
-
     # The sketch's rank error is at most n / accuracy; a margin of
     # 10 / accuracy leaves 9·n / accuracy ranks of slack, which covers the
     # rounding of the target positions once n ≥ accuracy / 4.5.  Smaller
@@ -108,29 +89,16 @@ def exact_quantiles(
     # the below bucket sorts first.
     w = Window.partitionBy(*g, "_k").orderBy(F.desc("_below"), "_v").rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("_start", F.coalesce(F.sum("_c").over(w), F.lit(0))).filter(~F.col("_below"))
-    prob_k = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_k") + 1)
-    pos = prob_k * (F.col("_n") - 1)
-    ranked = hist.select(
-        *g, "_k", "_v", "_n", "_start", (F.col("_start") + F.col("_c")).alias("_end"),
-        pos.alias("_pos"), F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
-    )
 
-    def covers(rank):
-        return (F.col("_start") <= rank) & (rank < F.col("_end"))
-
-    picked = ranked.groupBy(*g, "_k").agg(
-        F.first("_n").alias("_n"),
-        F.first("_pos").alias("_pos"),
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
-        F.max(F.when(covers(F.col("_lo")), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(covers(F.col("_hi")), F.col("_v"))).alias("_vhi"),
-    )
-    q = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-        (F.col("_hi") - F.col("_pos")) * F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * F.col("_vhi")
-    )
-    per_prob = picked.select(*g, "_n", "_k", q.alias("_q"))
-    out = per_prob.groupBy(*g).agg(
-        F.first("_n").alias("n"), *[F.max(F.when(F.col("_k") == i, F.col("_q"))).alias(f"q_{i}") for i in range(k)]
-    )
-    return out
+    def at(i: int, rank):
+        inside = (F.col("_k") == i) & (F.col("_start") <= rank) & (rank < F.col("_start") + F.col("_c"))
+        return F.max(F.when(inside, F.col("_v")))
+
+    picks, out = [], []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        picks += [at(i, F.floor(pos)).alias(f"_lo{i}"), at(i, F.ceil(pos)).alias(f"_hi{i}")]
+        lo, hi = F.floor(pos), F.ceil(pos)
+        between = (hi - pos) * F.col(f"_lo{i}") + (pos - lo) * F.col(f"_hi{i}")
+        out.append(F.when(lo == hi, F.col(f"_lo{i}")).otherwise(between).alias(f"q_{i}"))
+    return hist.groupBy(*g, "_n").agg(*picks).select(*g, F.col("_n").alias("n"), *out)

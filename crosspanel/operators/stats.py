@@ -99,11 +99,11 @@ def approx_distinct_reporters(indicator_values: DataFrame, rsd: float = 0.01) ->
 
 
 def indicator_coverage(latest: DataFrame) -> DataFrame:
-    """``(indicator_id, date, records, with_value, economies)`` over current records."""
+    """``(indicator_id, date, records, with_value, economies)`` over current records, one per economy."""
     return latest.groupBy("indicator_id", "date").agg(
         F.count("*").alias("records"),
         F.count("value").alias("with_value"),
-        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("country_id"))).alias("economies"),
+        F.count("value").alias("economies"),
     )
 
 

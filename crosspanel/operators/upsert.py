@@ -1,12 +1,10 @@
 """Current-value tables: merge landed records so a later retrieval replaces an earlier one.
 
-The merge keeps, per (indicator_id, country_id, date), the record with the
-latest ``retrieved_at``.  Taking a maximum is associative, commutative and
-idempotent, so batches can be merged in any number, in any order and more
-than once with the same result; an older record can never replace a newer
-one.  The stored table is versioned (see ``VersionedTable``), and each
-version lists the batches merged into it, so a batch that is already in is
-skipped and a stopped merge leaves the previous version current.
+A merge writes the batch's latest record per (indicator_id, country_id, date)
+and nothing else; readers take the latest over all batches.  Taking a maximum
+is associative, commutative and idempotent, so batches can be merged in any
+number, in any order and more than once with the same result, and an older
+record can never replace a newer one.
 """
 
 from __future__ import annotations
@@ -15,70 +13,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosspanel.sources.sdmx import SERIES_KEY
-from crosspanel.sources.store import VersionedTable
+from crosspanel.sources.store import BatchTable
 from crosspanel.sources.survey import VALUE_KEY, latest_values
 
 CURRENT_COLUMNS = [*VALUE_KEY, "country_name", "value", "retrieved_at"]
 
 
-def merge_current(current: DataFrame | None, batch_latest: DataFrame) -> DataFrame:
-    """A current table merged with a batch's latest records.
-
-    Only keys present in the batch can change, so only those rows of the
-    current table are regrouped with the batch; the rest pass through by an
-    anti join.  Both joins are keyed by the batch's keys, which Spark
-    broadcasts when the batch is small (size-checked at run time) and
-    otherwise sort-merge joins, so a small batch never shuffles the table.
-    """
-    batch = batch_latest.select(*CURRENT_COLUMNS)
-    if current is None:
-        return batch
-    current = current.select(*CURRENT_COLUMNS)
-    keys = batch.select(*VALUE_KEY).distinct()
-    untouched = current.join(keys, VALUE_KEY, "left_anti")
-    touched = current.join(keys, VALUE_KEY, "left_semi").unionByName(batch)
-    rec = F.struct("retrieved_at", "country_name", "value")
-    best = touched.groupBy(*VALUE_KEY).agg(F.max(rec).alias("r"))
-    merged = best.select(*VALUE_KEY, "r.country_name", "r.value", "r.retrieved_at")
-    return untouched.unionByName(merged)
+def latest_current(rows: DataFrame) -> DataFrame:
+    """The latest record of each key over the rows of several batches."""
+    best = rows.groupBy(*VALUE_KEY).agg(F.max(F.struct("retrieved_at", "country_name", "value")).alias("r"))
+    return best.select(*VALUE_KEY, "r.country_name", "r.value", "r.retrieved_at")
 
 
 class CurrentValues:
     """Stored table of current survey values, merged batch by batch."""
 
     def __init__(self, spark: SparkSession, name: str = "current_values", root: str | None = None):
-        self.table = VersionedTable(spark, name, root)
+        self.table = BatchTable(spark, name, root)
 
     def merge(self, records: DataFrame, batch_id: str) -> DataFrame:
-        """Merge raw value records; a batch id already merged changes nothing."""
-        done = self.table.ledger()
-        current = self.table.current()
-        if batch_id in done and current is not None:
-            return current
-        merged = merge_current(current, latest_values(records))
-        return self.table.write_next(merged, done | {batch_id})
+        """Merge raw value records and return the table; a batch id already merged changes nothing."""
+        self.append(records, batch_id)
+        return self.read()
+
+    def append(self, records: DataFrame, batch_id: str) -> None:
+        self.table.append(latest_values(records).select(*CURRENT_COLUMNS), batch_id)
 
     def read(self) -> DataFrame | None:
-        return self.table.current()
+        rows = self.table.read()
+        return None if rows is None else latest_current(rows)
 
+    def compact(self) -> None:
+        """Put the batches so far into one, so that reads stay short."""
+        self.table.compact(latest_current)
 
-def merge_landings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest landing per SDMX series over a stored landing table and a batch of landed rows.
 
-    As with value records, only series present in the batch are regrouped.
+def latest_landing_rows(rows: DataFrame) -> DataFrame:
+    """Latest landing per SDMX series, with its request and its observation lists.
+
+    A landing without observations is kept too: it replaces an earlier one.
     """
-    cols = [*SERIES_KEY, "request_id", "retrieved_at", "obs_time_period", "obs_value"]
-    rows = batch.select(*cols)
     landing = F.struct("retrieved_at", "request_id", "obs_time_period", "obs_value")
-
-    def latest(df: DataFrame) -> DataFrame:
-        best = df.groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
-        return best.select(*SERIES_KEY, "l.request_id", "l.retrieved_at", "l.obs_time_period", "l.obs_value")
-
-    if current is None:
-        return latest(rows)
-    current = current.select(*cols)
-    keys = rows.select(*SERIES_KEY).distinct()
-    untouched = current.join(keys, SERIES_KEY, "left_anti")
-    touched = current.join(keys, SERIES_KEY, "left_semi").unionByName(rows)
-    return untouched.unionByName(latest(touched))
+    best = rows.groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
+    return best.select(*SERIES_KEY, "l.request_id", "l.retrieved_at", "l.obs_time_period", "l.obs_value")

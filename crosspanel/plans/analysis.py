@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from crosspanel.operators import features, models, stats
 from crosspanel.plans import cross_section as cs_plan
 from crosspanel.sources import sdmx, survey
 from crosspanel.sources.store import StageStore, optional_store, stage_key
-from crosspanel.sources.tables import Tables
+from crosspanel.sources.tables import Tables, data_digest
 
 
 @dataclass
@@ -47,6 +48,7 @@ class Analysis:
     families: Sequence[str] = defaults.FAMILIES
     seed: int = defaults.SPLIT_SEED
     folds: int = defaults.FOLDS
+    reused: set = field(default_factory=set, repr=False)
     _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
@@ -58,13 +60,21 @@ class Analysis:
     def tables(self) -> Tables:
         return Tables(self.spark, self.source_dir)
 
+    @cached_property
+    def data(self) -> str:
+        """Digest of the landed files, so that stages follow the data."""
+        return data_digest(self.spark, self.source_dir)
+
     def _stage(self, name: str, build, **params) -> DataFrame:
         key = (name, stage_key(**params))
         if key not in self._cache:
             if self.store is None:
                 self._cache[key] = build()
             else:
-                self._cache[key] = self.store.materialize(name, build, source=self.source_dir, **params)
+                params |= {"source": self.source_dir, "data": self.data}
+                if self.store.find(name, **params) is not None:
+                    self.reused.add(name)
+                self._cache[key] = self.store.materialize(name, build, **params)
         return self._cache[key]
 
     # -- loads ---------------------------------------------------------------
@@ -91,18 +101,17 @@ class Analysis:
         )
 
     def sdmx_panel(self, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
-        """Long SDMX panel of the searched indicators (stored)."""
+        """Long SDMX panel of the searched indicators; all years are stored once and cut here."""
         t = self.tables
         a = self.first_year if first_year is None else first_year
         b = self.last_year if last_year is None else last_year
-        return self._stage(
+        panel = self._stage(
             "sdmx_panel",
-            lambda: sdmx.sdmx_panel(t.sdmx_codes, t.sdmx_series, list(self.terms), self.freq, a, b),
+            lambda: sdmx.sdmx_panel(t.sdmx_codes, t.sdmx_series, list(self.terms), self.freq, 0, 9999),
             terms=list(self.terms),
             freq=self.freq,
-            first=a,
-            last=b,
         )
+        return panel.filter(F.col("year").between(a, b))
 
     # -- cross-section -------------------------------------------------------
 
@@ -221,7 +230,7 @@ class Analysis:
         key = f"pca{k}"
         if key not in self._cache:
             cols = self.feature_columns()
-            train = self.pca_rows().filter(~F.col("is_test")).dropDuplicates(["country_name"])
+            train = self.pca_rows().filter(~F.col("is_test"))
             r = models.qr_factors(train, [F.lit(1.0), *[F.col(c) for c in cols]])[0]
             self._cache[key] = models.pca_from_factor(r, k)
         return self._cache[key]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from crosspanel.operators.upsert import CurrentValues
 from crosspanel.plans.analysis import Analysis
 from crosspanel.sources import sdmx, survey
 from crosspanel.sources.store import StageStore, optional_store, shared_dir
-from crosspanel.sources.tables import Tables, table_path
+from crosspanel.sources.tables import Tables, data_digest, table_path
 from crosspanel.streaming import loads
 
 
@@ -68,24 +69,29 @@ def target_series(spark: SparkSession, source_dir: str, indicator_id: str = defa
     return survey.target_series(_tables(spark, source_dir).indicator_values, indicator_id, year)
 
 
-def survey_panel_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long survey panel (stored; reused on a rerun)."""
-    return _analysis(spark, source_dir).survey_panel()
+def survey_panel_load(spark: SparkSession, source_dir: str,
+                      dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """Long survey panel of one dataset (stored; reused while the landed files stay the same)."""
+    return _analysis(spark, source_dir, dataset_name=dataset_name).survey_panel()
 
 
 def survey_indicator_panel(spark: SparkSession, source_dir: str,
                            dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
     """Wide survey panel: one row per economy name and year, one column per indicator name.
 
-    The column names come from the dataset's indicator list (a catalogue
-    lookup, bounded by the catalogue), sorted, so the pivot needs no
-    discovery pass over the values.
+    Economy-years without any value stay, as rows of nulls.  A record's column
+    is its indicator's name in the catalogue, whatever name the record bears.
+    The names (bounded by the catalogue) are looked up first, so the pivot
+    needs no discovery pass over the values.
     """
     t = _tables(spark, source_dir)
-    names = sorted({r["name"] for r in survey.survey_indicator_list(
-        t.data_sources, t.indicator_catalog, dataset_name).select("name").distinct().collect()})
-    panel = _analysis(spark, source_dir, dataset_name=dataset_name).survey_panel()
-    return panel.groupBy("country_name", "date").pivot("indicator_name", names).agg(F.max("value"))
+    listed = survey.survey_indicator_list(t.data_sources, t.indicator_catalog, dataset_name)
+    names = sorted({r["name"] for r in listed.select("name").distinct().collect()})
+    records = _analysis(spark, source_dir, dataset_name=dataset_name).survey_records()
+    named = records.join(listed, records.indicator_id == listed.id).select(
+        F.col("country_value").alias("country_name"), F.col("date").try_cast("int").alias("date"), "name", "value"
+    )
+    return named.groupBy("country_name", "date").pivot("name", names).agg(F.max("value"))
 
 
 def filter_period(spark: SparkSession, source_dir: str, year: int = defaults.ANALYSIS_YEAR) -> DataFrame:
@@ -122,7 +128,7 @@ def survey_values_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge all landed value records into the stored current-value table."""
     values = _tables(spark, source_dir).indicator_values
     table = CurrentValues(spark, f"current_values_{_source_tag(source_dir)}")
-    return table.merge(values, f"batch:{table_path(source_dir, 'indicator_values')}")
+    return table.merge(values, f"batch:{data_digest(spark, source_dir, 'indicator_values')}")
 
 
 def survey_values_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,9 +187,10 @@ def sdmx_codelist(spark: SparkSession, source_dir: str, codelist: str = defaults
     return sdmx.sdmx_codelist(_tables(spark, source_dir).sdmx_codes, codelist)
 
 
-def search_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+def search_indicators(spark: SparkSession, source_dir: str,
+                      terms: Sequence[str] = defaults.SDMX_TERMS) -> DataFrame:
     """Indicator codes whose description matches a search term, ignoring case."""
-    return sdmx.search_indicators(_tables(spark, source_dir).sdmx_codes)
+    return sdmx.search_indicators(_tables(spark, source_dir).sdmx_codes, terms)
 
 
 def sdmx_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,9 +204,14 @@ def flatten_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     return sdmx.flatten_observations(_tables(spark, source_dir).sdmx_series)
 
 
-def observation_slice(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Annual observations of 2017–2018, all areas and indicators."""
-    return sdmx.observation_slice(sdmx.flatten_observations(_tables(spark, source_dir).sdmx_series))
+def observation_slice(
+    spark: SparkSession, source_dir: str, freq: str = defaults.SDMX_FREQ,
+    areas: Sequence[str] | DataFrame | None = None, indicators: Sequence[str] | DataFrame | None = None,
+    first_year: int = defaults.SDMX_FIRST_YEAR, last_year: int = defaults.SDMX_LAST_YEAR,
+) -> DataFrame:
+    """Observations of one frequency and a range of years, by default of all areas and indicators."""
+    observations = sdmx.flatten_observations(_tables(spark, source_dir).sdmx_series)
+    return sdmx.observation_slice(observations, freq, areas, indicators, first_year, last_year)
 
 
 def label_observations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,9 +220,12 @@ def label_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     return sdmx.label_observations(sdmx.flatten_observations(t.sdmx_series), t.sdmx_codes)
 
 
-def sdmx_panel_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Long SDMX panel of the searched indicators (stored; reused on a rerun)."""
-    return _analysis(spark, source_dir).sdmx_panel()
+def sdmx_panel_load(
+    spark: SparkSession, source_dir: str, terms: Sequence[str] = defaults.SDMX_TERMS, freq: str = defaults.SDMX_FREQ,
+    first_year: int = defaults.SDMX_FIRST_YEAR, last_year: int = defaults.SDMX_LAST_YEAR,
+) -> DataFrame:
+    """Long SDMX panel of the searched indicators (stored; reused while the landed files stay the same)."""
+    return _analysis(spark, source_dir, terms=terms, freq=freq).sdmx_panel(first_year, last_year)
 
 
 def pivot_sum(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,7 +248,7 @@ def quarantine_bad_observations(spark: SparkSession, source_dir: str) -> DataFra
     if store is None:
         return quality.quarantine_bad_observations(series)
     return store.materialize("quarantine", lambda: quality.quarantine_bad_observations(series),
-                             source=source_dir)
+                             source=source_dir, data=data_digest(spark, source_dir, "sdmx_series"))
 
 
 def conform_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -287,6 +302,7 @@ def csv_export_cross_section(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: a.cross_section().select(*CROSS_SECTION_SCHEMA.fieldNames()),
         CROSS_SECTION_SCHEMA,
         source=source_dir,
+        data=a.data,
         year=a.year,
     )
 
@@ -342,10 +358,12 @@ def box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return charts.box_stats(_analysis(spark, source_dir).cross_section())
 
 
-def choropleth_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def choropleth_values(spark: SparkSession, source_dir: str,
+                      indicators: Sequence[str] = defaults.MAP_INDICATORS) -> DataFrame:
     """Value, missing flag and colour-scale position per map shape and mapped indicator."""
     t = _tables(spark, source_dir)
-    return charts.choropleth_values(t.world_shapes, t.economies, _analysis(spark, source_dir).cross_section())
+    values = _analysis(spark, source_dir).cross_section()
+    return charts.choropleth_values(t.world_shapes, t.economies, values, indicators)
 
 
 # -- features -------------------------------------------------------------------
@@ -367,10 +385,11 @@ def log_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.log_levels(a.imputed(), a.representatives())
 
 
-def log_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Log of two imputed family features and of the target."""
+def log_columns(spark: SparkSession, source_dir: str,
+                families: Sequence[str] = defaults.LOG_FAMILIES) -> DataFrame:
+    """Log of chosen imputed family features and of the target."""
     a = _analysis(spark, source_dir)
-    return features.log_columns(a.imputed(), a.cross_section())
+    return features.log_columns(a.imputed(), a.cross_section(), families)
 
 
 def prepare_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -515,6 +534,10 @@ def cross_validate_models(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- the whole run --------------------------------------------------------------
 
 
+#: Steps that ``Analysis`` itself stores under the same name.
+STORED_STAGES = ("survey_panel", "sdmx_panel", "clean_cross_section", "representatives", "feature_table")
+
+
 def full_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run every step in order and report ``(step, rows, seconds, reused)``.
 
@@ -546,12 +569,12 @@ def full_analysis_run(spark: SparkSession, source_dir: str) -> DataFrame:
     report = []
     for name, step in steps:
         start = time.time()
-        reused = False
-        if store is not None:
-            reused = store.find(f"run_{name}", source=source_dir) is not None
-            result = store.materialize(f"run_{name}", step, source=source_dir)
+        if store is None or name in STORED_STAGES:
+            rows = step().count()
+            reused = name in a.reused
         else:
-            result = step()
-        rows = result.count()
+            given = {"source": source_dir, "data": a.data}
+            reused = store.find(f"run_{name}", **given) is not None
+            rows = store.materialize(f"run_{name}", step, **given).count()
         report.append((name, int(rows), float(time.time() - start), reused))
     return spark.createDataFrame(report, "step string, rows bigint, seconds double, reused boolean")

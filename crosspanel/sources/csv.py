@@ -20,6 +20,8 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

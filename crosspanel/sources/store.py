@@ -61,19 +61,37 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _complete_children(spark: SparkSession, path: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
-    """Names of the sub-folders of ``path`` starting with ``prefix`` that hold ``marker``."""
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-                names.append(name)
-    return sorted(names)
+    found = [(s.getPath().getName(), s.isDirectory()) for s in fs.listStatus(hpath)]
+    return sorted(name for name, is_dir in found if is_dir and name.startswith(prefix))
+
+
+def _complete_children(spark: SparkSession, path: str, prefix: str, marker: str = "_SUCCESS") -> list[str]:
+    """Those of ``_children`` that hold ``marker``."""
+    fs, _ = _fs(spark, path)
+    held = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [name for name in _children(spark, path, prefix) if fs.exists(held(f"{path}/{name}/{marker}"))]
+
+
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """Digest of the files under some paths: their paths, lengths and modification times.
+
+    It changes whenever data lands, so what was stored from the earlier files
+    is not taken for the result of the new ones.
+    """
+    found = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        if fs.exists(hpath):
+            files = fs.listFiles(hpath, True)
+            while files.hasNext():
+                status = files.next()
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode("utf-8")).hexdigest()[:16]
 
 
 def _code_digest() -> str:
@@ -146,50 +164,64 @@ class StageStore:
         return read_csv(self.spark, found, schema)
 
 
-class VersionedTable:
-    """A table whose every change is a new, complete version folder.
+class BatchTable:
+    """A table kept as one folder per merged batch.
 
-    A version holds ``data`` and ``ledger`` (the ids of the batches merged so
-    far); the ledger is written last, so a version counts only when its
-    ``ledger/_SUCCESS`` exists.  Readers take the highest such version; a
-    write that stops half way is invisible and the previous version stays
-    current.
+    Each batch writes only its own rows, to a folder named after its id, and a
+    write counts once Spark's ``_SUCCESS`` marker exists.  Batches never touch
+    each other, so writers may run side by side; a batch that was written twice
+    is read once.  Which of several rows of a key is current is up to the
+    reader.  ``compact`` replaces the batches so far by one folder that lists
+    them; readers take the newest such folder and the batches it does not list.
     """
 
-    MARKER = "ledger/_SUCCESS"
+    FORMAT = 2
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None):
         self.spark = spark
-        self.path = (root or shared_dir(spark)).rstrip("/") + f"/crosspanel/tables/{name}"
-
-    def versions(self) -> list[str]:
-        return _complete_children(self.spark, self.path, "v=", self.MARKER)
-
-    def _latest(self) -> str | None:
-        done = self.versions()
-        if not done:
-            return None
-        return max(done, key=lambda n: (int(n[2:].split("_")[0]), n))
-
-    def current(self) -> DataFrame | None:
-        latest = self._latest()
-        return None if latest is None else self.spark.read.parquet(f"{self.path}/{latest}/data")
-
-    def ledger(self) -> set[str]:
-        latest = self._latest()
-        if latest is None:
-            return set()
-        rows = self.spark.read.parquet(f"{self.path}/{latest}/ledger").collect()
-        return {r["batch_id"] for r in rows}
-
-    def write_next(self, df: DataFrame, ledger: set[str], partition_by: list[str] | None = None) -> DataFrame:
-        done = self.versions()
-        number = 1 + max((int(n[2:].split("_")[0]) for n in done), default=0)
-        target = f"{self.path}/v={number:08d}_{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{target}/data")
-        led = self.spark.createDataFrame([(b,) for b in sorted(ledger)], "batch_id string")
-        led.coalesce(1).write.mode("errorifexists").parquet(f"{target}/ledger")
-        return self.spark.read.parquet(f"{target}/data")
+        self.path = (root or shared_dir(spark)).rstrip("/") + f"/crosspanel/tables/format={self.FORMAT}/{name}"
+
+    def _folder(self, batch_id: str) -> str:
+        return "batch_" + hashlib.sha256(batch_id.encode("utf-8")).hexdigest()[:32]
+
+    def has(self, batch_id: str) -> bool:
+        return bool(_complete_children(self.spark, f"{self.path}/{self._folder(batch_id)}", "attempt_"))
+
+    def append(self, df: DataFrame, batch_id: str) -> None:
+        """Write a batch's rows, unless a finished write of the same batch exists."""
+        if not self.has(batch_id):
+            df.write.mode("errorifexists").parquet(f"{self.path}/{self._folder(batch_id)}/attempt_{uuid.uuid4().hex}")
+
+    def batches(self) -> dict[str, str]:
+        """Folder name of every finished batch and the path of its first finished write."""
+        out = {}
+        for name in _children(self.spark, self.path, "batch_"):
+            done = _complete_children(self.spark, f"{self.path}/{name}", "attempt_")
+            if done:
+                out[name] = f"{self.path}/{name}/{done[0]}"
+        return out
+
+    def _base(self) -> tuple[str | None, set[str]]:
+        bases = _complete_children(self.spark, self.path, "base_", "covers/_SUCCESS")
+        if not bases:
+            return None, set()
+        covered = self.spark.read.parquet(f"{self.path}/{bases[-1]}/covers").toLocalIterator()
+        return f"{self.path}/{bases[-1]}/data", {r["batch"] for r in covered}
+
+    def read(self) -> DataFrame | None:
+        """All rows of all batches, or None when there is none."""
+        base, covered = self._base()
+        paths = [path for name, path in sorted(self.batches().items()) if name not in covered]
+        paths += [base] if base else []
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``resolve`` keeps of all rows as one folder that stands for the batches so far."""
+        rows = self.read()
+        if rows is None:
+            return
+        covered = sorted(self._base()[1] | set(self.batches()))
+        number = len(_complete_children(self.spark, self.path, "base_", "covers/_SUCCESS"))
+        target = f"{self.path}/base_{number:08d}_{uuid.uuid4().hex}"
+        resolve(rows).write.parquet(f"{target}/data")
+        self.spark.createDataFrame([(b,) for b in covered], "batch string").write.parquet(f"{target}/covers")

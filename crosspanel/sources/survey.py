@@ -7,7 +7,7 @@ was retrieved later; exact repeats count once and NaN means missing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel import defaults
@@ -40,25 +40,16 @@ def survey_indicator_list(
 def current_records(indicator_values: DataFrame) -> DataFrame:
     """Current value records: per key, the records with the key's latest ``retrieved_at``.
 
-    The latest time per key is a map-side combined aggregation, joined back
-    on the key.  A key that holds a large share of the rows (many landings or
-    many copies) stays safe: the aggregation collapses it inside each task,
-    and adaptive execution splits its partition of the join.  Exact repeats
-    may remain; every consumer aggregates them away with ``max`` or a
-    distinct count.
+    One scan: the records of each key and pair of names are reduced to the
+    latest one inside each task already, and a rank over the few rows left per
+    key drops the names whose last landing is older.  Among records landed at
+    the same time the largest value stands, as every consumer takes it.
     """
-    landed = indicator_values.select(
-        "indicator_id",
-        "indicator_value",
-        "country_id",
-        "country_value",
-        "date",
-        nan_to_null("value").alias("value"),
-        "retrieved_at",
-    )
-    latest = landed.groupBy(*VALUE_KEY).agg(F.max("retrieved_at").alias("_latest"))
-    joined = landed.join(latest, VALUE_KEY, "inner")
-    return joined.filter(F.col("retrieved_at") == F.col("_latest")).drop("_latest")
+    names = [*VALUE_KEY, "indicator_value", "country_value"]
+    record = F.struct("retrieved_at", nan_to_null("value").alias("value"))
+    latest = indicator_values.groupBy(*names).agg(F.max(record).alias("r")).select(*names, "r.value", "r.retrieved_at")
+    newest = Window.partitionBy(*VALUE_KEY).orderBy(F.desc("retrieved_at"))
+    return latest.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
 
 
 def latest_values(indicator_values: DataFrame) -> DataFrame:

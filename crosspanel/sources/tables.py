@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosspanel.sources.store import files_digest
+
 TABLES = (
     "data_sources",
     "indicator_catalog",
@@ -30,6 +32,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def data_digest(spark: SparkSession, source_dir: str, *names: str) -> str:
+    """Digest of the files of the named tables, or of all tables."""
+    return files_digest(spark, *(table_path(source_dir, name) for name in names or TABLES))
+
+
 class Tables:
     """The landed tables of one source folder."""
 

@@ -242,7 +242,7 @@ def test_exact_quantiles_match_percentile_on_hot_groups(spark):
     rows += [("dups", float(i % 3)) for i in range(500)] + [("one", 7.0), (None, 1.0), (None, 4.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    bracketed = exact_quantiles(df, ["g"], "v", probs, accuracy=400, gather_limit=None)
+    bracketed = exact_quantiles(df, ["g"], "v", probs, accuracy=400)
     gathered = exact_quantiles(df, ["g"], "v", probs)
     got = {r["g"]: [r[f"q_{i}"] for i in range(5)] for r in bracketed.collect()}
     other = {r["g"]: [r[f"q_{i}"] for i in range(5)] for r in gathered.collect()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
 import tempfile
 
@@ -12,7 +13,8 @@ from crosspanel.operators import stats
 from crosspanel.operators.upsert import CurrentValues
 from crosspanel.plans import jobs
 from crosspanel.plans.analysis import Analysis
-from crosspanel.sources.tables import table_path
+from crosspanel.sources.csv import read_csv, write_csv
+from crosspanel.sources.tables import TABLES, table_path
 from crosspanel.streaming import loads
 from tests.compare import compare, duckdb_frame
 
@@ -33,9 +35,13 @@ def test_upsert_is_order_free_and_idempotent(spark, odd):
         backward.merge(p, f"b{i}")
     again = backward.merge(parts[0], "b0")
     assert _rows(whole) == _rows(forward.read()) == _rows(backward.read()) == _rows(again)
-    versions = len(backward.table.versions())
+    before = backward.table.batches()
     backward.merge(parts[1], "b1")
-    assert len(backward.table.versions()) == versions
+    assert backward.table.batches() == before and len(before) == 3
+    backward.compact()
+    backward.merge(parts[2], "b9")
+    assert _rows(backward.read()) == _rows(whole)
+    assert set(backward.table.batches()) - set(before) == {backward.table._folder("b9")}
 
 
 def test_stream_equals_upsert(spark, odd):
@@ -119,6 +125,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 
 def test_wide_panel_round_trips_to_long(spark, sf001):
     wide = jobs.survey_indicator_panel(spark, sf001)
+    assert wide.count() == wide.select("country_name", "date").distinct().count()
     names = [c for c in wide.columns if c not in ("country_name", "date")]
     long = wide.unpivot(["country_name", "date"], names, "indicator_name", "value").filter(F.col("value").isNotNull())
     panel = jobs.survey_panel_load(spark, sf001)
@@ -155,3 +162,78 @@ def test_density_curves_integrate_to_one(spark, sf001):
         assert len(c) == 200
         area = float(np.sum((c.density.to_numpy()[1:] + c.density.to_numpy()[:-1]) / 2 * np.diff(c.x.to_numpy())))
         assert 0.98 < area < 1.001
+
+
+def test_stored_results_follow_the_data(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in TABLES:
+        if name != "indicator_values":
+            spark.read.parquet(table_path(sf0001, name)).write.parquet(table_path(landing, name))
+    values = spark.read.parquet(table_path(sf0001, "indicator_values"))
+    half = F.pmod(F.xxhash64("country_id", "date"), F.lit(2)) == 0
+    used = (jobs.survey_values_upsert, jobs.survey_panel_load, jobs.indicator_coverage)
+    values.where(half).write.parquet(table_path(landing, "indicator_values"))
+    early = [_rows(job(spark, landing)) for job in used]
+    files = jobs.survey_panel_load(spark, landing).inputFiles()
+    assert jobs.survey_panel_load(spark, landing).inputFiles() == files
+    values.where(~half).write.mode("append").parquet(table_path(landing, "indicator_values"))
+    for job, before in zip(used, early):
+        late = _rows(job(spark, landing))
+        assert late != before and late == _rows(job(spark, sf0001))
+
+
+def test_second_batch_writes_only_its_rows(spark):
+    schema = "indicator_id string, country_id string, date string, country_value string, value double, retrieved_at timestamp"
+    moment = dt.datetime(2020, 1, 1)
+    table = CurrentValues(spark, "small_batches")
+    table.append(spark.createDataFrame([("i", str(k), "2017", "x", 1.0, moment) for k in range(500)], schema), "one")
+    known = set(table.table.batches())
+    table.append(spark.createDataFrame([("i", "3", "2017", "x", 2.0, moment + dt.timedelta(1))], schema), "two")
+    (new,) = set(table.table.batches()) - known
+    assert spark.read.parquet(table.table.batches()[new]).count() == 1
+    assert table.read().count() == 500 and table.read().where("value = 2").count() == 1
+
+
+def test_stream_timeout_raises(spark, sf0001):
+    with pytest.raises(TimeoutError):
+        loads.survey_values_stream(spark, table_path(sf0001, "indicator_values"), name="slow", timeout_s=0.001)
+
+
+def test_csv_keeps_edge_spaces_and_marks(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    names = [" Lead", "trail ", 'quote " and, comma', "line\nbreak", "NA", " ", None]
+    df = spark.createDataFrame([(n, 0.1) for n in names], "name string, value double")
+    write_csv(df, path)
+    assert _rows(read_csv(spark, path, df.schema).na.fill("-")) == _rows(df.na.fill("-"))
+
+
+def test_job_parameters(spark, sf001):
+    codes = jobs.search_indicators(spark, sf001, terms=["Number of Branches"]).toPandas()
+    assert len(codes) and codes.description.str.contains("number of branches", case=False).all()
+    quarterly = jobs.observation_slice(spark, sf001, freq="Q", first_year=2010, last_year=2011).toPandas()
+    assert set(quarterly.freq) == {"Q"} and set(quarterly.time_period.str[:4]) <= {"2010", "2011"}
+    area = quarterly.ref_area.iloc[0]
+    one = jobs.observation_slice(spark, sf001, "Q", areas=[area], first_year=2010, last_year=2011)
+    assert one.count() == (quarterly.ref_area == area).sum()
+    years = {r.year for r in jobs.sdmx_panel_load(spark, sf001, first_year=2012, last_year=2012).collect()}
+    assert years == {2012} and jobs.survey_panel_load(spark, sf001, "no such dataset").count() == 0
+    only = jobs.choropleth_values(spark, sf001, indicators=["gdp_per_capita"]).select("indicator_name").distinct()
+    assert _rows(only) == [("gdp_per_capita",)]
+    names = {r.name for r in jobs.log_columns(spark, sf001, families=["Account"]).select("name").distinct().collect()}
+    assert names == {"Account", "gdp_per_capita"}
+
+
+def test_wide_panel_keeps_empty_years_and_catalogue_names(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(table_path(landing, name))
+
+    land("data_sources", [("7", "Inclusive Finance Survey")], "id string, name string")
+    land("indicator_catalog", [("a", "Account", "7"), ("b", "Loans", "7")], "id string, name string, source_id string")
+    moment = dt.datetime(2020, 1, 1)
+    values = [("a", "Accounts (old name)", "X", "Xland", "2017", 4.0, moment), ("b", "Loans", "X", "Xland", "2014", None, moment)]
+    land("indicator_values", values, "indicator_id string, indicator_value string, country_id string, country_value string, date string, value double, retrieved_at timestamp")
+    wide = jobs.survey_indicator_panel(spark, landing)
+    assert wide.columns == ["country_name", "date", "Account", "Loans"]
+    assert sorted(map(tuple, wide.collect())) == [("Xland", 2014, None, None), ("Xland", 2017, 4.0, None)]

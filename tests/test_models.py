@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crosspanel import defaults
+from crosspanel.operators import features
 from crosspanel.plans import jobs
 from crosspanel.plans.analysis import Analysis
 
@@ -78,8 +80,9 @@ def test_ridge_reaches_the_exact_minimum(spark, sf001, frames):
     assert mine <= objective(w, b) * (1 + 1e-6)
 
 
-def test_pca_matches_eigh(spark, sf001, frames):
-    train = frames[~frames.is_test]
+def test_pca_matches_eigh(spark, sf001):
+    train = Analysis.stored(spark, sf001).pca_rows().where("not is_test").toPandas()
+    assert train.country_name.duplicated().any()
     x = train[COLS].to_numpy(float)
     vals, vecs = np.linalg.eigh(np.cov(x, rowvar=False))
     order = np.argsort(vals)[::-1][:2]
@@ -91,7 +94,8 @@ def test_pca_matches_eigh(spark, sf001, frames):
         comp = got[got.component == j + 1].set_index("feature").loc[COLS]
         assert comp.loading.to_numpy() == pytest.approx(v, abs=1e-8)
         assert comp.explained_variance.iloc[0] == pytest.approx(vals[k], rel=1e-8)
-    scores = jobs.pca_scatter(spark, sf001).toPandas().drop_duplicates("country_name")
+    scores = jobs.pca_scatter(spark, sf001).toPandas()
+    assert len(scores) == len(train) and scores.pc1.var() == pytest.approx(vals[order[0]])
     assert abs(scores.pc1.mean()) < 1e-6 * max(1.0, scores.pc1.abs().max())
 
 
@@ -142,3 +146,29 @@ def test_holdout_predictions_and_metrics(spark, sf001, frames):
     trend = {r["model"]: r for r in jobs.prediction_trend(spark, sf001).collect()}[defaults.MODEL_LINEAR]
     slope, icpt = np.polyfit(yt, pred, 1)
     assert trend["slope"] == pytest.approx(slope, rel=1e-8) and trend["intercept"] == pytest.approx(icpt, rel=1e-8)
+
+
+@pytest.mark.parametrize("advisory,parallel", [("64m", "true"), ("16m", "false")])
+def test_large_folds_keep_every_row(spark, advisory, parallel):
+    given = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": parallel,
+    }
+    before = {k: spark.conf.get(k) for k in given}
+    for k, v in given.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(200_003).select(
+            F.sha1(F.col("id").cast("string")).alias("country_name"), "id", F.rand(1).alias("x"), F.rand(2).alias("y")
+        )
+        folds = features.kfold_assign(rows, 5).cache()
+        sizes = [r["count"] for r in folds.groupBy("fold").count().orderBy("fold").collect()]
+        assert sizes == [40_001, 40_001, 40_001, 40_000, 40_000]
+        assert folds.select("id").distinct().count() == 200_003
+        ends = folds.groupBy("fold").agg(F.min("country_name").alias("a"), F.max("country_name").alias("b"))
+        ends = [(r.a, r.b) for r in ends.orderBy("fold").collect()]
+        assert all(left[1] < right[0] for left, right in zip(ends, ends[1:]))
+        folds.unpersist()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

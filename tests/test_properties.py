@@ -74,7 +74,7 @@ def test_bracketed_quantiles_equal_percentile(spark, sizes, distinct, seed, accu
     df = spark.createDataFrame(rows, "g string, v double").repartition(3)
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
     got = {r["g"]: [r[f"q_{i}"] for i in range(5)]
-           for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, gather_limit=None).collect()}
+           for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
     ref = {r["g"]: r["q"] for r in df.groupBy("g").agg(
         F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
     assert set(got) == set(ref)
