@@ -3,24 +3,26 @@
 Two permutations stand for a whole family: the first puts each shingle at a
 position of a circle, the second orders the positions, and signature
 coordinate k is the least order found when the circle is turned by k.  Bands
-of coordinates propose candidates, sketches of the signatures drop the
+of coordinates propose candidates, one bit of each coordinate drops the
 hopeless ones, and the rest are confirmed by exact Jaccard similarity of the
 full shingle sets.
 
 Only components are asked for, so each group of copies is joined through few
-pairs: documents with equal sets become one class by aggregation, every class
-is first compared with the smallest class it shares a band with, and after
-that only classes which are still apart are compared.
+pairs.  Documents with equal sets become one class by aggregation.  Every class
+is compared with the smallest one it shares a band with, then classes still
+apart with a few others of their band, which joins up dense groups, and only
+what is apart after that is compared with all others of its band.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import operator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel.llm.components import connected_components
@@ -32,6 +34,9 @@ COORDINATES = 252
 CIRCLE = 1 << 20
 #: Members of a group that are compared with its centre in one task.
 GROUP_PART = 2000
+#: Classes of a band that the second comparison takes as centres.
+CENTRES = 16
+BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def band_rows(similarity: float, coordinates: int = COORDINATES, miss: float = 1e-5) -> int:
@@ -65,26 +70,27 @@ def _sets(column: pa.Array, width: int):
 
 
 def _sign(width: int, rows: int, seed: int):
-    """Task function: set size, two set digests, band keys and sketch of each text."""
+    """Task function: set size, two set digests, band keys and signature bits of each text."""
     bands = COORDINATES // rows
 
     def run(batches):
         for batch in batches:
-            size, one, two, keys, sketches = [], [], [], [], []
+            size, one, two, keys, bits = [], [], [], [], []
             for found in _sets(batch.column(1), width):
                 size.append(len(found))
                 one.append(mix(found).sum(dtype=np.uint64))
                 two.append(mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
                 if len(found) == 0:
                     keys.append(None)
-                    sketches.append(None)
+                    bits.append(np.zeros(32, dtype=np.uint8))
                     continue
                 low = signature(found, COORDINATES, seed)
                 key = np.arange(bands, dtype=np.uint64)
                 for part in low[: bands * rows].reshape(bands, rows).T.astype(np.uint64):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + part)
                 keys.append(key.view(np.int64))
-                sketches.append(low.astype(np.uint8).tobytes())
+                bits.append(np.packbits(np.append(low & 1, [0] * (256 - COORDINATES)).astype(np.uint8)))
+            packed = np.array(bits, dtype=np.uint8).reshape(-1, 32).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -92,33 +98,23 @@ def _sign(width: int, rows: int, seed: int):
                     pa.array(np.array(one, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(two, dtype=np.uint64).view(np.int64)),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array(sketches, pa.binary()),
+                    *(pa.array(packed[:, k]) for k in range(4)),
                 ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", "sketch"],
+                names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", *BITS],
             )
 
     return run
 
 
-def _likely(similarity: float):
-    """Task function: keep pairs whose sketches do not rule the similarity out.
+def _near(similarity: float, one: str, two: str):
+    """Whether signature bits leave the similarity possible.
 
-    The margin is seven standard deviations of the estimate.
+    At similarity s two bits differ with probability (1 - s) / 2; the limit is
+    seven standard deviations above that.
     """
-    least = COORDINATES * (similarity - 7 * math.sqrt(similarity * (1 - similarity) / COORDINATES))
-
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            a, b = (
-                np.frombuffer(b"".join(batch.column(k).to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
-                for k in (2, 3)
-            )
-            near = (a == b).sum(axis=1) >= least
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["doc", "centre"]).filter(pa.array(near))
-
-    return run
+    p = (1 - similarity) / 2
+    limit = COORDINATES * p + 7 * math.sqrt(COORDINATES * p * (1 - p))
+    return functools.reduce(operator.add, (F.bit_count(F.col(one)[b].bitwiseXOR(F.col(two)[b])) for b in BITS)) <= limit
 
 
 def _confirm(width: int, percent: int):
@@ -147,26 +143,18 @@ def _confirm(width: int, percent: int):
     return run
 
 
-def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (doc, centre) whose exact similarity reaches the threshold."""
-    sketch = signed.select("doc_id", "sketch")
-    likely = (
-        pairs.join(sketch.toDF("doc", "doc_sketch"), "doc")
-        .join(sketch.toDF("centre", "centre_sketch"), "centre")
-        .select("doc", "centre", "doc_sketch", "centre_sketch")
-        .mapInArrow(_likely(percent / 100), "doc long, centre long")
-    )
-    likely = stored(likely, "candidates")
-    parts = likely.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"))
+    parts = pairs.groupBy("centre").agg(F.ceil(F.count("*") / GROUP_PART).cast("int").alias("parts"))
     # A centre with many candidates is sent to several tasks, each with its share of them.
-    members = likely.join(parts, "centre").select(
+    members = pairs.join(parts, "centre").select(
         F.col("doc").alias("doc_id"), "centre", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int").alias("part")
     )
     centres = parts.select(
         F.col("centre").alias("doc_id"), "centre", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     )
     return (
-        docs.join(members.unionByName(centres), "doc_id")
+        texts.join(members.unionByName(centres), "doc_id")
         .repartition("centre", "part")
         .sortWithinPartitions("centre", "part", F.col("doc_id") != F.col("centre"))
         .select("doc_id", "centre", "text")
@@ -174,6 +162,21 @@ def _links(docs: DataFrame, signed: DataFrame, pairs: DataFrame, width: int, per
     )
 
 
+def _still_apart(shared: DataFrame, links: DataFrame, similarity: float, centres: int | None) -> DataFrame:
+    """Likely pairs of a band that the links do not join yet; with ``centres``, only pairs with so many of its members."""
+    label = connected_components(links.toDF("a", "b")).withColumnRenamed("id", "doc")
+    members = shared.join(label, "doc", "left").select("band", "doc", "bits", F.coalesce("component", "doc").alias("label"))
+    bands = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    members = stored(members.join(bands.select("band"), "band", "left_semi"), "apart")
+    others = members.toDF("band", "centre", "centre_bits", "other")
+    if centres:
+        order = Window.partitionBy("band").orderBy(F.xxhash64("centre"), "centre")
+        others = others.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres).drop("place")
+    possible = (F.col("label") != F.col("other")) if centres else (F.col("label") > F.col("other"))
+    pairs = members.join(others, (members["band"] == others["band"]) & possible & _near(similarity, "bits", "centre_bits"))
+    return stored(pairs.select("doc", "centre").distinct(), "candidates")
+
+
 def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int = 80, seed: int = 1) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -186,10 +189,12 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     repeated result rows of the same component.  Only ``doc_id`` and ``text``
     are read, whatever other columns there are; a null doc_id is dropped.
     """
+    similarity = percent / 100
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null")
-    schema = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, sketch binary"
-    signed = stored(docs.mapInArrow(_sign(width, band_rows(percent / 100), seed), schema), "signatures")
+    schema = "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>, "
+    schema += ", ".join(f"{b} long" for b in BITS)
+    signed = stored(docs.mapInArrow(_sign(width, band_rows(similarity), seed), schema), "signatures")
 
     same = ["n_shingles", "digest_a", "digest_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -197,24 +202,23 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     heads = member.where("doc_id = first_id").select("doc_id").distinct()
 
     banded = signed.join(heads, "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last")
-    shared = stored(banded.join(shared.drop("last"), "band"), "bands")
+    bands = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    bits = signed.select(F.col("doc_id").alias("doc"), F.struct(*BITS).alias("bits"))
+    shared = stored(banded.join(bands.select("band"), "band", "left_semi").join(bits, "doc"), "bands")
+    # The one join that moves texts of all documents; it runs the same way at every size.
+    wanted = shared.select(F.col("doc").alias("doc_id")).distinct()
+    texts = stored(docs.join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")
+
+    centre = shared.groupBy("band").agg(F.min(F.struct("doc", "bits")).alias("first"))
+    centre = centre.select("band", F.col("first.doc").alias("centre"), F.col("first.bits").alias("centre_bits"))
+    near = shared.join(centre, "band").where((F.col("doc") > F.col("centre")) & _near(similarity, "bits", "centre_bits"))
+    pairs = stored(near.groupBy("doc").agg(F.min("centre").alias("centre")), "candidates")
+    links = stored(_links(texts, pairs, width, percent), "links")
+    for centres in (CENTRES, None):
+        pairs = _still_apart(shared, links, similarity, centres)
+        links = stored(links.unionByName(_links(texts, pairs, width, percent)), "links")
 
-    first = shared.where("doc > centre").groupBy("doc").agg(F.min("centre").alias("centre"))
-    links = stored(_links(docs, signed, first, width, percent), "links")
     label = connected_components(links.toDF("a", "b"))
-
-    labelled = (
-        shared.join(label.withColumnRenamed("id", "doc"), "doc", "left")
-        .select("band", "doc", F.coalesce("component", "doc").alias("label"))
-    )
-    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = stored(labelled.join(apart.select("band"), "band", "left_semi"), "apart")
-    other = apart.select("band", F.col("doc").alias("centre"), F.col("label").alias("other"))
-    rest = apart.join(other, "band").where("label > other").select("doc", "centre").distinct()
-    more = _links(docs, signed, rest, width, percent)
-    label = connected_components(links.unionByName(more).toDF("a", "b"))
-
     component = F.coalesce("component", "first_id", "doc_id")
     return member.join(label.withColumnRenamed("id", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
