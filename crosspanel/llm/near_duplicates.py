@@ -3,7 +3,7 @@
 Two permutations stand for a whole family: the first puts each shingle at a
 position of a circle, the second orders the positions, and signature
 coordinate k is the least order found when the circle is turned by k.  Bands
-of coordinates propose candidates, one bit of each coordinate drops the
+of coordinates propose candidates, four bits of each coordinate drop the
 hopeless ones, and the rest are confirmed by exact Jaccard similarity of the
 full shingle sets.
 
@@ -36,7 +36,9 @@ CIRCLE = 1 << 20
 GROUP_PART = 2000
 #: Classes of a band that the second comparison takes as centres.
 CENTRES = 16
-BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+#: Four bits of every coordinate, sixteen coordinates to a column.
+BITS = [f"bits_{k}" for k in range(16)]
+FOURTHS = 0x1111111111111111
 
 
 def band_rows(similarity: float, coordinates: int = COORDINATES, miss: float = 1e-5) -> int:
@@ -82,15 +84,16 @@ def _sign(width: int, rows: int, seed: int):
                 two.append(mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
                 if len(found) == 0:
                     keys.append(None)
-                    bits.append(np.zeros(32, dtype=np.uint8))
+                    bits.append(np.zeros(128, dtype=np.uint8))
                     continue
                 low = signature(found, COORDINATES, seed)
                 key = np.arange(bands, dtype=np.uint64)
                 for part in low[: bands * rows].reshape(bands, rows).T.astype(np.uint64):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + part)
                 keys.append(key.view(np.int64))
-                bits.append(np.packbits(np.append(low & 1, [0] * (256 - COORDINATES)).astype(np.uint8)))
-            packed = np.array(bits, dtype=np.uint8).reshape(-1, 32).view(np.int64)
+                fours = np.append(low & 15, [0] * (256 - COORDINATES)).astype(np.uint8)
+                bits.append(fours[::2] | fours[1::2] << 4)
+            packed = np.array(bits, dtype=np.uint8).reshape(-1, 128).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -98,7 +101,7 @@ def _sign(width: int, rows: int, seed: int):
                     pa.array(np.array(one, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(two, dtype=np.uint64).view(np.int64)),
                     pa.array(keys, pa.list_(pa.int64())),
-                    *(pa.array(packed[:, k]) for k in range(4)),
+                    *(pa.array(packed[:, k]) for k in range(len(BITS))),
                 ],
                 names=["doc_id", "n_shingles", "digest_a", "digest_b", "bands", *BITS],
             )
@@ -109,12 +112,19 @@ def _sign(width: int, rows: int, seed: int):
 def _near(similarity: float, one: str, two: str):
     """Whether signature bits leave the similarity possible.
 
-    At similarity s two bits differ with probability (1 - s) / 2; the limit is
-    seven standard deviations above that.
+    At similarity s two coordinates differ in these bits with probability
+    15 / 16 * (1 - s); the limit is five standard deviations above that.
     """
-    p = (1 - similarity) / 2
-    limit = COORDINATES * p + 7 * math.sqrt(COORDINATES * p * (1 - p))
-    return functools.reduce(operator.add, (F.bit_count(F.col(one)[b].bitwiseXOR(F.col(two)[b])) for b in BITS)) <= limit
+    p = 15 / 16 * (1 - similarity)
+    limit = COORDINATES * p + 5 * math.sqrt(COORDINATES * p * (1 - p))
+
+    def differing(column: str):
+        x = F.col(one)[column].bitwiseXOR(F.col(two)[column])
+        for by in (1, 2):
+            x = x.bitwiseOR(F.shiftright(x, by))
+        return F.bit_count(x.bitwiseAND(F.lit(FOURTHS)))
+
+    return functools.reduce(operator.add, map(differing, BITS)) <= limit
 
 
 def _confirm(width: int, percent: int):
