@@ -10,8 +10,8 @@ full shingle sets.
 Only components are asked for, so each group of copies is joined through few
 pairs.  Documents with equal sets become one class by aggregation.  Every class
 is compared with the smallest one it shares a band with, then classes still
-apart with a few others of their band, which joins up dense groups, and only
-what is apart after that is compared with all others of its band.
+apart with a few others of their band, which joins up dense groups.  What is
+apart after that is compared wherever the rarest shingles leave a link possible.
 """
 
 from __future__ import annotations
@@ -172,18 +172,54 @@ def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
     )
 
 
-def _still_apart(shared: DataFrame, links: DataFrame, similarity: float, centres: int | None) -> DataFrame:
-    """Likely pairs of a band that the links do not join yet; with ``centres``, only pairs with so many of its members."""
+def _still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the bands that the links do not join into one component yet, each with its component."""
     label = connected_components(links.toDF("a", "b")).withColumnRenamed("id", "doc")
     members = shared.join(label, "doc", "left").select("band", "doc", "bits", F.coalesce("component", "doc").alias("label"))
     bands = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    members = stored(members.join(bands.select("band"), "band", "left_semi"), "apart")
-    others = members.toDF("band", "centre", "centre_bits", "other")
-    if centres:
-        order = Window.partitionBy("band").orderBy(F.xxhash64("centre"), "centre")
-        others = others.withColumn("place", F.row_number().over(order)).where(F.col("place") <= centres).drop("place")
-    possible = (F.col("label") != F.col("other")) if centres else (F.col("label") > F.col("other"))
-    pairs = members.join(others, (members["band"] == others["band"]) & possible & _near(similarity, "bits", "centre_bits"))
+    return stored(members.join(bands.select("band"), "band", "left_semi"), "apart")
+
+
+def _pairs_with_some(apart: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs of each member with a few others of its band."""
+    order = Window.partitionBy("band").orderBy(F.xxhash64("centre"), "centre")
+    centres = apart.toDF("band", "centre", "centre_bits", "other").withColumn("place", F.row_number().over(order))
+    pairs = apart.join(centres.where(F.col("place") <= CENTRES), "band")
+    pairs = pairs.where((F.col("label") != F.col("other")) & _near(similarity, "bits", "centre_bits"))
+    return stored(pairs.select("doc", "centre").distinct(), "candidates")
+
+
+def _list_shingles(width: int):
+    """Task function: the distinct shingles of each text, one a row, with their number."""
+
+    def run(batches):
+        for batch in batches:
+            for doc, found in zip(batch.column(0).to_pylist(), _sets(batch.column(1), width)):
+                columns = [np.full(len(found), doc), np.full(len(found), len(found)), found.view(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc", "size", "shingle"])
+
+    return run
+
+
+def _pairs_by_rare_shingles(texts: DataFrame, apart: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs of different components that can still reach the similarity.
+
+    Shingles are put in one order, the rarest first.  What two texts share
+    then lies at or after their first shared shingle, so that shingle has to
+    leave enough others behind it in both.  Copies of one text with edits of
+    their own begin with shingles that nothing else has, and few are paired.
+    """
+    docs = apart.select("doc", "label").distinct()
+    listed = texts.join(docs.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi").select("doc_id", "text")
+    listed = stored(listed.mapInArrow(_list_shingles(width), "doc long, size long, shingle long"), "shingles")
+    often = listed.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    onward = Window.partitionBy("doc").orderBy(F.desc("times"), "shingle")
+    first = listed.join(often, "shingle").withColumn("left", F.row_number().over(onward))
+    first = first.where(100 * F.col("left") >= percent * F.col("size")).join(docs, "doc")
+    first = stored(first.select("shingle", "doc", "size", "left", "label"), "rare")
+    others = first.toDF("shingle", "centre", "centre_size", "centre_left", "other")
+    enough = (100 + percent) * F.least("left", "centre_left") >= percent * (F.col("size") + F.col("centre_size"))
+    pairs = first.join(others, "shingle").where((F.col("label") > F.col("other")) & enough)
     return stored(pairs.select("doc", "centre").distinct(), "candidates")
 
 
@@ -224,9 +260,10 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     near = shared.join(centre, "band").where((F.col("doc") > F.col("centre")) & _near(similarity, "bits", "centre_bits"))
     pairs = stored(near.groupBy("doc").agg(F.min("centre").alias("centre")), "candidates")
     links = stored(_links(texts, pairs, width, percent), "links")
-    for centres in (CENTRES, None):
-        pairs = _still_apart(shared, links, similarity, centres)
-        links = stored(links.unionByName(_links(texts, pairs, width, percent)), "links")
+    pairs = _pairs_with_some(_still_apart(shared, links), similarity)
+    links = stored(links.unionByName(_links(texts, pairs, width, percent)), "links")
+    pairs = _pairs_by_rare_shingles(texts, _still_apart(shared, links), width, percent)
+    links = links.unionByName(_links(texts, pairs, width, percent))
 
     label = connected_components(links.toDF("a", "b"))
     component = F.coalesce("component", "first_id", "doc_id")
