@@ -9,46 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel import defaults
 from crosspanel.functions import safe_ln, split_bucket
 
 
-def representative_values(cross_section: DataFrame, representatives: DataFrame) -> DataFrame:
-    """``(country_name, family, value)``: each economy's value of each family's representative.
+def representative_values(cross_section: DataFrame, representatives: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, country_name, family, value)``: each economy's value of each family's representative.
 
     The representatives hold one row per family, a bound set by the family
     parameter, so they are broadcast.
     """
     reps = F.broadcast(representatives.select("family", F.col("indicator_name").alias("_rep")))
     rows = cross_section.join(reps, cross_section.indicator_name == reps._rep, "inner")
-    return rows.groupBy("country_name", "family").agg(F.max("value").alias("value"))
+    return rows.groupBy(*by, "country_name", "family").agg(F.max("value").alias("value"))
 
 
 def impute_mean(
-    cross_section: DataFrame, representatives: DataFrame, families: Sequence[str] = defaults.FAMILIES
+    cross_section: DataFrame, representatives: DataFrame, families: Sequence[str] = defaults.FAMILIES,
+    by: Sequence[str] = (), learn_from: Column | None = None,
 ) -> DataFrame:
-    """``(country_name, family, raw, imputed)`` for every cross-section name and family.
+    """``(*by, country_name, family, raw, imputed)`` for every cross-section name and family.
 
     A missing value takes the mean of the representative's non-null values
-    over all cross-section names.  The grid of names × families is generated
-    with ``explode`` over the family list, and the per-family means (one row
-    per family) are broadcast; there is no cross join.
+    over all cross-section names, or over those that meet ``learn_from``.
+    With ``by`` (such as the year) each group has its own means.  The grid of
+    names × families is generated with ``explode`` over the family list, and
+    the per-family means (one row per family) are broadcast; there is no cross
+    join.
     """
-    names = cross_section.select("country_name").distinct()
+    names = cross_section.select(*by, "country_name").distinct()
     grid = names.withColumn("family", F.explode(F.array(*[F.lit(f) for f in families])))
-    vals = representative_values(cross_section, representatives)
-    means = F.broadcast(vals.groupBy("family").agg(F.avg("value").alias("_mean")))
-    out = grid.join(vals, ["country_name", "family"], "left").join(means, "family", "left")
+    vals = representative_values(cross_section, representatives, by)
+    known = vals if learn_from is None else vals.where(learn_from)
+    means = F.broadcast(known.groupBy(*by, "family").agg(F.avg("value").alias("_mean")))
+    out = grid.join(vals, [*by, "country_name", "family"], "left").join(means, [*by, "family"], "left")
     return out.select(
-        "country_name", "family", F.col("value").alias("raw"), F.coalesce("value", "_mean").alias("imputed")
+        *by, "country_name", "family", F.col("value").alias("raw"), F.coalesce("value", "_mean").alias("imputed")
     )
 
 
-def log_levels(imputed: DataFrame, representatives: DataFrame) -> DataFrame:
-    """``(country_name, family, feature)``: ln of levels, percentages unchanged.
+def log_levels(imputed: DataFrame, representatives: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, country_name, family, feature)``: ln of levels, percentages unchanged.
 
     A representative whose name contains '%' is a percentage; any other is a
     level and is logged (a value ≤ 0 gives null).
@@ -56,7 +60,7 @@ def log_levels(imputed: DataFrame, representatives: DataFrame) -> DataFrame:
     reps = F.broadcast(representatives.select("family", F.col("indicator_name").alias("_rep")))
     out = imputed.join(reps, "family", "inner")
     feature = F.when(F.col("_rep").contains("%"), F.col("imputed")).otherwise(safe_ln("imputed"))
-    return out.select("country_name", "family", feature.alias("feature"))
+    return out.select(*by, "country_name", "family", feature.alias("feature"))
 
 
 def log_columns(
@@ -101,12 +105,17 @@ def model_rows(features: DataFrame, columns: Sequence[str] = defaults.FEATURE_CO
     return rows.dropna(subset=cols)
 
 
+def in_test(seed: int = defaults.SPLIT_SEED, test_percent: int = defaults.TEST_PERCENT, key: str = "country_name") -> Column:
+    """Whether a row belongs to the test part of the split."""
+    return split_bucket(seed, key) < test_percent
+
+
 def train_test_split(
     df: DataFrame, seed: int = defaults.SPLIT_SEED, test_percent: int = defaults.TEST_PERCENT,
     key: str = "country_name",
 ) -> DataFrame:
     """Adds ``is_test``: a repeatable hash rule on the key, independent of order and partitioning."""
-    return df.withColumn("is_test", split_bucket(seed, key) < test_percent)
+    return df.withColumn("is_test", in_test(seed, test_percent, key))
 
 
 def standardize(df: DataFrame, columns: Sequence[str] = defaults.FEATURE_COLUMNS) -> DataFrame:

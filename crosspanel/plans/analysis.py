@@ -28,7 +28,8 @@ class Analysis:
     """One run of the analysis over one source folder.
 
     Parameters (year, dataset, target, SDMX terms and years, families, seed,
-    folds) default to the study's settings.  Stage methods (``survey_panel``,
+    folds) default to the study's settings.  With ``impute_from_training``
+    missing features are filled from training names only.  Stage methods (``survey_panel``,
     ``sdmx_panel``, ``cross_section``, ``representatives``, ``features``, ...)
     return DataFrames; with a ``store`` they are written once to the shared
     folder and read back.  Model methods bring only small factors and
@@ -48,6 +49,7 @@ class Analysis:
     families: Sequence[str] = defaults.FAMILIES
     seed: int = defaults.SPLIT_SEED
     folds: int = defaults.FOLDS
+    impute_from_training: bool = False
     reused: set = field(default_factory=set, repr=False)
     _cache: dict = field(default_factory=dict, repr=False)
 
@@ -159,7 +161,10 @@ class Analysis:
         )
 
     def imputed(self) -> DataFrame:
-        return features.impute_mean(self.cross_section(), self.representatives(), list(self.families))
+        learn_from = ~features.in_test(self.seed) if self.impute_from_training else None
+        return features.impute_mean(
+            self.cross_section(), self.representatives(), list(self.families), learn_from=learn_from
+        )
 
     def features(self) -> DataFrame:
         """The feature table (stored): six family features, income group and log target."""
@@ -174,6 +179,7 @@ class Analysis:
             ),
             **self._cs_params(),
             families=list(self.families),
+            imputed_from=self.seed if self.impute_from_training else "all",
         )
 
     def feature_columns(self) -> list[str]:

@@ -88,3 +88,39 @@ def clean_cross_section(
     """``(country_name, source, indicator_name, value, gdp_per_capita)`` of one year."""
     waves = wave_cross_sections(survey_panel, sdmx_panel, economies, indicator_values, [year], target_indicator)
     return waves.drop("year")
+
+
+def cross_section_losses(
+    survey_records: DataFrame,
+    survey_panel: DataFrame,
+    sdmx_panel: DataFrame,
+    economies: DataFrame,
+    indicator_values: DataFrame,
+    year: int = defaults.ANALYSIS_YEAR,
+    target_indicator: str = defaults.TARGET_INDICATOR,
+) -> DataFrame:
+    """For every listed economy, which sources have its name and whether it is kept.
+
+    ``lost_by_spelling`` marks economies that only their display name keeps
+    out: the values missing by name are there under the economy's code.
+    """
+    target = indicator_values.filter((F.col("indicator_id") == target_indicator) & (F.col("date") == str(year)))
+    found = {
+        "in_survey": ("name", survey_rows(survey_panel, economies, [year]).select("country_name")),
+        "in_sdmx": ("name", sdmx_rows(sdmx_panel, economies, [year]).select("country_name")),
+        "has_target": ("name", target_rows(indicator_values, [year], target_indicator).select("country_name")),
+        "survey_code": ("iso2code", survey_records.where(
+            F.col("value").isNotNull() & (F.col("date").try_cast("int") == year)).select("country_id")),
+        "target_code": ("iso2code", current_records(target).where("value is not null").select("country_id")),
+    }
+    out = economies.select(F.col("id").alias("economy_id"), "name", "iso2code")
+    for flag, (key, present) in found.items():
+        present = present.toDF(f"_{flag}").distinct()
+        out = out.join(present, out[key] == present[f"_{flag}"], "left")
+        out = out.withColumn(flag, F.col(f"_{flag}").isNotNull()).drop(f"_{flag}")
+    kept = F.expr("in_survey and in_sdmx and has_target")
+    by_code = F.expr("in_sdmx and (in_survey or survey_code) and (has_target or target_code)")
+    return out.select(
+        "economy_id", "name", "in_survey", "in_sdmx", "has_target", kept.alias("kept"),
+        (~kept & by_code).alias("lost_by_spelling"),
+    )

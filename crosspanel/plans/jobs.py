@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosspanel import defaults
-from crosspanel.operators import charts, clean, features, models, quality, stats
+from crosspanel.operators import charts, clean, features, history, models, quality, stats
 from crosspanel.operators.upsert import CurrentValues
+from crosspanel.plans import cross_section as cs_plan
 from crosspanel.plans.analysis import Analysis
 from crosspanel.sources import sdmx, survey
 from crosspanel.sources.store import StageStore, optional_store, shared_dir
@@ -531,6 +532,69 @@ def cross_validate_models(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# -- checks on the study and views over time ----------------------------------
+
+
+def value_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every later change of an already landed value: why a rerun gives other results."""
+    return history.value_revisions(_tables(spark, source_dir).indicator_values)
+
+
+def latest_available_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each economy's most recent value of every indicator of both services."""
+    t = _tables(spark, source_dir)
+    current = _analysis(spark, source_dir).latest_values()
+    return history.latest_available_values(current, sdmx.flatten_observations(t.sdmx_series), t.economies)
+
+
+def income_group_trends(spark: SparkSession, source_dir: str,
+                        dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """Survey indicators across the waves by income group, by region and over all economies."""
+    t = _tables(spark, source_dir)
+    listed = survey.survey_indicator_list(t.data_sources, t.indicator_catalog, dataset_name)
+    return history.income_group_trends(_analysis(spark, source_dir).latest_values(), listed, t.economies)
+
+
+def target_correlations(spark: SparkSession, source_dir: str, years=defaults.SURVEY_YEARS) -> DataFrame:
+    """How closely every indicator goes with GDP per person in each survey wave."""
+    return history.target_correlations(wave_cross_sections(spark, source_dir, years))
+
+
+def cross_section_losses(spark: SparkSession, source_dir: str, year: int = defaults.ANALYSIS_YEAR) -> DataFrame:
+    """Which listed economies the cross-section loses, and where only a name's spelling is to blame."""
+    a, t = _analysis(spark, source_dir), _tables(spark, source_dir)
+    return cs_plan.cross_section_losses(
+        a.survey_records(), a.survey_panel(), a.sdmx_panel(year, year), t.economies, t.indicator_values, year
+    )
+
+
+def imputation_leak_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout errors with missing features filled from all economies and from training ones only.
+
+    Without a training or a test name there is nothing to score and no row.
+    """
+    scores = spark.createDataFrame([], "model string, imputed_from string, mae double, mse double, rmse double")
+    for imputed_from, only_training in (("all", False), ("training", True)):
+        a = _analysis(spark, source_dir, impute_from_training=only_training)
+        if a.split_rows().where("not is_test").isEmpty():
+            continue
+        errors = models.regression_metrics(a.holdout_predictions())
+        scores = scores.unionByName(errors.select("model", F.lit(imputed_from).alias("imputed_from"), "mae", "mse", "rmse"))
+    return scores
+
+
+def inclusion_panel_regression(spark: SparkSession, source_dir: str, years=defaults.SURVEY_YEARS) -> DataFrame:
+    """How changes in the features go with changes in GDP per person within the same economy."""
+    a = _analysis(spark, source_dir)
+    rows = history.wave_features(a.wave_cross_sections(list(years)), a.representatives(), a.families)
+    size = rows.agg(F.count("*").alias("n"), F.count_distinct("country_name").alias("economies")).first()
+    found = []
+    if size["n"]:
+        coefs = history.within_economy_effects(rows, a.feature_columns(), list(years))
+        found = [(c, float(x), size["n"], size["economies"]) for c, x in zip(a.feature_columns(), coefs)]
+    return spark.createDataFrame(found, "variable string, coef double, n bigint, economies bigint")
+
+
 # -- the whole run --------------------------------------------------------------
 
 
