@@ -1,9 +1,14 @@
 """Encoding with a SentencePiece merge vocabulary, with seeded merge dropout.
 
 Pieces are merged from an agenda ordered by score.  With dropout, a keyed hash
-of the word's variant, the place and the piece decides whether a candidate is
-skipped, so one seed always gives the same segmentation and another seed a
+of the document, the word's position in it, the place and the piece decides
+whether a candidate is skipped.  Every occurrence of a word so draws its own
+segmentation, while one seed always gives the same result and another seed a
 different one.  Every segmentation decodes to the text it was made from.
+
+A word whose merges are all kept comes out as without dropout.  So the merges of
+each distinct word are worked out once, and only occurrences that lose one of
+them are merged anew.
 """
 
 from __future__ import annotations
@@ -11,16 +16,13 @@ from __future__ import annotations
 import heapq
 import itertools
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Segmentations of a word that occur; the words of a text take turns, starting at one set by its digest.
-VARIANTS = 2
-#: Words whose pieces a task remembers, and characters of text it encodes at once.
+#: Words whose pieces a task remembers before it starts afresh, and characters of text it encodes at once.
 REMEMBERED = 400_000
 PART_CHARS = 2_000_000
 #: Longer words are merged one by one, from a heap.
@@ -152,17 +154,41 @@ def segment(pieces: Pieces, word: str, dropout: float = 0.0, key: int = 0) -> tu
     return tuple(out)
 
 
-def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: int = 0) -> list[tuple[int, ...]]:
-    """What ``segment`` gives for each word, for many short words side by side.
+def _mixed(key: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit keys from any others."""
+    key = (key ^ (key >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    key = (key ^ (key >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return key ^ (key >> np.uint64(31))
+
+
+def _candidate(place: np.ndarray, piece: np.ndarray) -> np.ndarray:
+    """What a merge adds to the key of its word."""
+    return (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (piece.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def _skipped(mixed: np.ndarray, limit: int) -> np.ndarray:
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed >> np.uint64(32)) < np.uint64(limit)
+
 
-    Every round takes the best candidate of each word.
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all members of stretches, one stretch after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def merge_words(pieces: Pieces, words: list[str], dropout: float, keys: np.ndarray):
+    """Merge many short words side by side, each with its own key.
+
+    Every round takes the best candidate of each word.  Gives the piece ids of
+    all words in a row, their number per word, the merges made (as
+    ``_candidate`` has them) in a row, and their number per word.
     """
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
     symbol = pieces.char[chars]
     word = np.repeat(np.arange(len(words)), lengths)
     place = np.arange(len(symbol)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    limit = np.uint64(int(dropout * (1 << 32)))
+    limit = int(dropout * (1 << 32))
 
     def worth(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Order and merged piece of the candidates that begin at the given symbols."""
@@ -171,14 +197,11 @@ def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: in
         possible = (after > at) & (word[after] == word[at]) & (left >= 0) & (right >= 0)
         both = np.where(possible, pieces.joined(left, right), -1)
         if limit:
-            mixed = np.uint64(key) ^ (place[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-            mixed ^= both.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-            mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            both[(mixed >> np.uint64(32)) < limit] = -1
+            both[_skipped(keys[word[at]] ^ _candidate(place[at], both), limit)] = -1
         return np.where(both < 0, NONE, pieces.rank[both] * SHORT + place[at]), both
 
     order, both = worth(np.arange(len(symbol)))
-    done = []
+    done, made = [], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     while len(symbol):
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         best = np.repeat(np.minimum.reduceat(order, first), np.diff(np.append(first, len(word))))
@@ -188,6 +211,7 @@ def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: in
             left = ~over
             symbol, word, place, order, both, best = (x[left] for x in (symbol, word, place, order, both, best))
         merge = np.flatnonzero(order == best)
+        made.append((word[merge], _candidate(place[merge], both[merge])))
         symbol[merge] = both[merge]
         stays = np.ones(len(symbol), dtype=bool)
         stays[merge + 1] = False
@@ -198,67 +222,105 @@ def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: in
     word, place, symbol = (np.concatenate(x) for x in zip(*done))
     by_word = np.argsort(word, kind="stable")
     word, place, symbol = word[by_word], place[by_word], symbol[by_word]
-    flat, ends = symbol.tolist(), np.cumsum(np.bincount(word, minlength=len(words))).tolist()
-    out = [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
     # Characters without a piece are written as their bytes.
-    for k in np.unique(word[symbol < 0]).tolist():
-        own = slice(*np.searchsorted(word, [k, k + 1]))
-        parts = (
-            [s] if s >= 0 else [pieces.bytes[b] for b in words[k][at].encode()]
-            for at, s in zip(place[own].tolist(), symbol[own].tolist())
-        )
-        out[k] = tuple(itertools.chain.from_iterable(parts))
-    return out
+    bare = np.flatnonzero(symbol < 0)
+    if len(bare):
+        spelt = [[pieces.bytes[b] for b in words[k][at].encode()] for k, at in zip(word[bare].tolist(), place[bare].tolist())]
+        sizes = np.ones(len(symbol), dtype=np.int64)
+        sizes[bare] = [len(s) for s in spelt]
+        symbol, word, wide = np.repeat(symbol, sizes), np.repeat(word, sizes), np.repeat(symbol < 0, sizes)
+        symbol[wide] = list(itertools.chain.from_iterable(spelt))
+    merged, merges = (np.concatenate(x) for x in zip(*made))
+    count = lambda of: np.bincount(of, minlength=len(words))
+    return symbol, count(word), merges[np.argsort(merged, kind="stable")], count(merged)
+
+
+def segment_many(pieces: Pieces, words: list[str], dropout: float = 0.0, key: int = 0) -> list[tuple[int, ...]]:
+    """What ``segment`` gives for each word, for many short words side by side."""
+    flat, sizes, _, _ = merge_words(pieces, words, dropout, np.full(len(words), key, dtype=np.uint64))
+    ends = np.cumsum(sizes).tolist()
+    flat = flat.tolist()
+    return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 class Remembered(dict):
-    """Pieces of the words of one variant, worked out when first asked for."""
+    """Numbers of the short words met so far, with the pieces and merges each has without dropout."""
 
-    def __init__(self, pieces: Pieces, dropout: float, key: int):
+    def __init__(self, pieces: Pieces):
         super().__init__()
-        self.given = pieces, dropout, key
-        self.latest: set[str] = set()
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        found = segment(*self.given[:1], word, *self.given[1:])
-        if len(word) <= SHORT:
-            self[word] = found
+        self.pieces = pieces
+        self.latest: list[str] = []
+        self.ids, self.merges = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        self.n_ids, self.n_merges = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > SHORT:
+            return -1
+        number = self[word] = len(self)
+        self.latest.append(word)
+        return number
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each word, or -1 for a long one; new words are worked out all at once."""
+        found = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        if self.latest:
+            new = merge_words(self.pieces, self.latest, 0.0, np.zeros(0, np.uint64))
+            have = self.ids, self.n_ids, self.merges, self.n_merges
+            self.ids, self.n_ids, self.merges, self.n_merges = (np.concatenate(x) for x in zip(have, new))
+            self.latest = []
         return found
 
-    def prepare(self, words: set[str]) -> None:
-        """Work out short words that are not known yet, all at once.
-
-        Once the memory is full, what was added last makes room; the words met
-        first, the common ones among them, stay.
-        """
-        if len(self) > REMEMBERED // VARIANTS:
-            for word in self.latest:
-                self.pop(word, None)
-        self.latest = words - self.keys()
-        short = [w for w in self.latest if len(w) <= SHORT]
-        if short:
-            self.update(zip(short, segment_many(self.given[0], short, *self.given[1:])))
-
 
 class Encoder:
     def __init__(self, model: bytes, dropout: float, seed: int):
-        self.pieces = Pieces(model)
-        keys = [((seed * VARIANTS + v + 1) * 0xA0761D6478BD642F) & 0xFFFFFFFFFFFFFFFF for v in range(VARIANTS)]
-        self.variants = [Remembered(self.pieces, dropout, key) for key in keys]
+        self.pieces, self.dropout = Pieces(model), dropout
+        self.seed = np.uint64((seed * 0xA0761D6478BD642F) & 0xFFFFFFFFFFFFFFFF)
+        self.known = Remembered(self.pieces)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The piece ids of each text.  Where a text starts in the variants depends on the text alone."""
+    def encode_flat(self, texts: list[str], documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all texts in a row, and where each text begins and the last one ends.
+
+        ``documents`` holds a 64-bit key of each text's document.
+        """
         split = [WORD.findall(" " + text) if text else [] for text in texts]
-        turns = [zlib.crc32(text[:64].encode()) + len(text) for text in texts]
-        for v, variant in enumerate(self.variants):
-            variant.prepare(set().union(*(words[(v - turn) % VARIANTS :: VARIANTS] for words, turn in zip(split, turns))))
-        out = []
-        for words, turn in zip(split, turns):
-            found: list = [()] * len(words)
-            for v in range(VARIANTS):
-                found[v::VARIANTS] = map(self.variants[(turn + v) % VARIANTS].__getitem__, words[v::VARIANTS])
-            out.append(list(itertools.chain.from_iterable(found)))
-        return out
+        n_words = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+        words = list(itertools.chain.from_iterable(split))
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+        if len(self.known) > REMEMBERED:
+            self.known = Remembered(self.pieces)
+        known, number = self.known, self.known.numbers(words)
+        short = np.flatnonzero(number >= 0)
+        sizes, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[short] = known.n_ids[number[short]]
+        starts[short] = (np.cumsum(known.n_ids) - known.n_ids)[number[short]]
+        position = _stretches(np.zeros(len(split), np.int64), n_words).astype(np.uint64)
+        keys = _mixed(np.repeat(_mixed(documents ^ self.seed), n_words) + position * np.uint64(0x9E3779B97F4A7C15))
+        flat = [known.ids]
+        at = len(known.ids)
+        limit = int(self.dropout * (1 << 32))
+        if limit:
+            n_merges = known.n_merges[number[short]]
+            merges = known.merges[_stretches((np.cumsum(known.n_merges) - known.n_merges)[number[short]], n_merges)]
+            lost = _skipped(np.repeat(keys[short], n_merges) ^ merges, limit)
+            anew = np.unique(np.repeat(short, n_merges)[lost])
+            if len(anew):
+                ids, n_ids, _, _ = merge_words(self.pieces, [words[k] for k in anew.tolist()], self.dropout, keys[anew])
+                sizes[anew], starts[anew] = n_ids, at + np.cumsum(n_ids) - n_ids
+                flat.append(ids)
+                at += len(ids)
+        for k in np.flatnonzero(number < 0).tolist():
+            ids = np.array(segment(self.pieces, words[k], self.dropout, int(keys[k])), dtype=np.int64)
+            sizes[k], starts[k] = len(ids), at
+            flat.append(ids)
+            at += len(ids)
+        ends = np.append(0, np.cumsum(sizes))
+        return np.concatenate(flat)[_stretches(starts, sizes)], ends[np.append(0, np.cumsum(n_words))]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The piece ids of each text, as in a document of its own number."""
+        flat, ends = self.encode_flat(texts, np.arange(len(texts), dtype=np.uint64))
+        return [flat[a:b].tolist() for a, b in itertools.pairwise(ends.tolist())]
 
 
 def _parts(texts: list):
@@ -276,14 +338,15 @@ def _encode(model: bytes, dropout: float, seed: int):
         encoder = Encoder(model, dropout, seed)
         for batch in batches:
             texts = batch.column(1).to_pylist()
+            documents = batch.column(2).to_numpy().view(np.uint64)
             for low, high in _parts(texts):
                 part = texts[low:high]
-                found = encoder.encode([text or "" for text in part])
+                flat, ends = encoder.encode_flat([text or "" for text in part], documents[low:high])
                 missing = np.array([text is None for text in part])
-                same = [encoder.pieces.decode(ids) == (text or "") for ids, text in zip(found, part)]
-                offsets = np.append(0, np.cumsum([len(ids) for ids in found])).astype(np.int32)
-                flat = np.fromiter(itertools.chain.from_iterable(found), dtype=np.int32, count=offsets[-1])
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=pa.array(missing))
+                stretches = itertools.pairwise(ends.tolist())
+                same = [encoder.pieces.decode(flat[a:b].tolist()) == (text or "") for (a, b), text in zip(stretches, part)]
+                ids, offsets = pa.array(flat.astype(np.int32)), pa.array(ends.astype(np.int32))
+                lists = pa.ListArray.from_arrays(offsets, ids, mask=pa.array(missing))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, high - low), lists, pa.array(same, mask=missing)],
                     names=["doc_id", "token_ids", "lossless"],
@@ -310,10 +373,12 @@ def encode_pieces(documents: DataFrame, model: bytes, dropout: float = 0.1, seed
     """``doc_id``, ``token_ids`` and ``lossless`` (whether they decode to the text).
 
     ``model`` is the content of a SentencePiece model file.  Without dropout
-    the ids are those of the SentencePiece library.  A null text gives nulls,
-    an empty one no ids.
+    the ids are those of the SentencePiece library.  With it, every occurrence
+    of a word draws its own segmentation, set by ``seed``, doc_id, text and the
+    word's position.  A null text gives nulls, an empty one no ids.
     """
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("document", F.xxhash64("doc_id", "text"))
     return docs.mapInArrow(_encode(model, dropout, seed), f"doc_id {_id_type(docs)}, token_ids array<int>, lossless boolean")
 
 

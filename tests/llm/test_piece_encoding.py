@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -44,3 +45,20 @@ def test_dropout_varies_and_decodes(spark, model):
     assert all(r.lossless for r in first.values() if r.doc_id) and first[0].token_ids is None and first[1].token_ids == []
     assert {r.doc_id: r.text for r in decode_pieces(encode_pieces(df, model, 0.2), model).collect()} == dict(rows)
     assert encode_pieces(df.limit(0), model).collect() == []
+
+
+def test_every_occurrence_draws_its_own_dropout(spark, model):
+    word, pieces = " thinking", Pieces(model)
+    text = word[1:] + word * 1999
+    df = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    first, second = (r.token_ids for r in encode_pieces(df, model, 0.1).orderBy("doc_id").collect())
+    assert first != second
+    ways, at = Counter(), 0
+    while at < len(first):
+        end = at + 1
+        while b"".join(pieces.raw[k] for k in first[at:end]) != word.encode():
+            end += 1
+        ways[tuple(first[at:end])] += 1
+        at = end
+    drawn = Counter(segment(pieces, word, 0.1, random.Random(k).getrandbits(64)) for k in range(2000))
+    assert len(ways) > 5 and all(abs(ways[w] - n) < 150 for w, n in drawn.items())
