@@ -5,6 +5,9 @@ every unit vector, and its nearest signed axis is its bucket.  Several
 rotations give several tables.  A query looks into the buckets of its nearest
 axes in every table, and all vectors found there are ranked by their exact
 inner product.
+
+Vectors are hashed in bands of similar length, so that a few long ones do not
+make all others look alike.  Bands with few vectors are searched whole.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ PROBED = 0.25
 #: Buckets of a table are gathered into this many cells, and cells are cut into parts that fit a task.
 CELLS = 16
 VECTOR_PART, QUERY_PART = 8192, 4096
+#: Bands of up to so many vectors are not hashed; every query sees all of them, in a cell of their own.
+WHOLE, WHOLE_CELL = 512, -1
 
 
 def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -39,7 +44,7 @@ def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
     return vectors
 
 
-def _widened(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
+def _widened(vectors: np.ndarray, longest: np.ndarray, query: bool) -> np.ndarray:
     """Unit vectors whose angles to a query follow the inner products.
 
     Shorter vectors get the missing length in a coordinate that queries lack.
@@ -52,8 +57,12 @@ def _widened(vectors: np.ndarray, longest: float, query: bool) -> np.ndarray:
     return out
 
 
-def _hash(longest: dict[int, float], tables: int, seed: int):
-    """Task function: each vector's bucket per table, and for queries the buckets to look into."""
+def _hash(longest: dict[tuple[int, int], float], tables: int, seed: int):
+    """Task function: each vector's bucket per table, and for queries the buckets to look into.
+
+    ``longest`` has the greatest length by number of components and band;
+    vectors of bands that it lacks get no buckets.
+    """
 
     def run(batches):
         for batch in batches:
@@ -62,23 +71,25 @@ def _hash(longest: dict[int, float], tables: int, seed: int):
             values = lists.flatten().to_numpy().astype(np.float64)
             start = np.cumsum(sizes) - sizes
             query = np.array(batch.column(2).to_pylist(), dtype=bool)
+            bands = batch.column(3).to_pylist()
             own, probes = [None] * len(sizes), [None] * len(sizes)
             for dim in np.unique(sizes).tolist():
                 rows = np.flatnonzero(sizes == dim)
                 vectors = values[start[rows][:, None] + np.arange(dim)]
                 asked = np.flatnonzero(query[rows])
+                scale = np.array([longest.get((dim, bands[row]), np.inf) for row in rows])[:, None]
                 keys = np.empty((len(rows), tables), dtype=np.int32)
                 looks = []
                 for table in range(tables):
-                    turned = rotated(_widened(vectors, longest[dim], False), seed + table)
+                    turned = rotated(_widened(vectors, scale, False), seed + table)
                     axis = np.abs(turned).argmax(axis=1)
                     keys[:, table] = 2 * axis + (turned[np.arange(len(rows)), axis] < 0)
-                    turned = rotated(_widened(vectors[asked], longest[dim], True), seed + table)
+                    turned = rotated(_widened(vectors[asked], scale[asked], True), seed + table)
                     signed = np.stack([turned, -turned], axis=2).reshape(len(asked), 2 * turned.shape[1])
                     count = max(1, int(PROBED * signed.shape[1]))
                     looks.append(np.argsort(-signed, axis=1, kind="stable")[:, :count])
                 for k, row in enumerate(rows):
-                    own[row] = keys[k]
+                    own[row] = keys[k] if scale[k, 0] < np.inf else []
                 for k, row in enumerate(rows[asked]):
                     probes[row] = [look[k].astype(np.int32) for look in looks]
             yield pa.RecordBatch.from_arrays(
@@ -134,6 +145,36 @@ def _nearest(k: int):
     return run
 
 
+def _best(pairs: DataFrame, k: int, repeats: int) -> DataFrame:
+    """Each query's k best pairs, of which each turns up ``repeats`` times at most."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    few = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k * repeats)
+    ranked = few.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _search(base: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k best pairs of each query in every band and cell, worked out in blocks that fit a task.
+
+    ``base`` has vec_id, embedding, dim, band, cell and bucket, ``asked`` has
+    vec_id, embedding, dim, cell and looks.
+    """
+    # At most tables * CELLS + 1 rows per vector length and band.
+    parts = lambda df, size, name, *by: df.groupBy(*by).agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+    grid = parts(base, VECTOR_PART, "v_parts", "dim", "band", "cell").join(parts(asked, QUERY_PART, "q_parts", "dim", "cell"), ["dim", "cell"])
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    one = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    base = base.join(F.broadcast(grid), ["dim", "band", "cell"]).withColumn("v", one("v_parts")).withColumn("q", every("q_parts"))
+    asked = asked.join(F.broadcast(grid), ["dim", "cell"]).withColumn("q", one("q_parts")).withColumn("v", every("v_parts"))
+    return (
+        base.withColumn("looks", F.lit(None).cast("array<int>"))
+        .unionByName(asked.withColumn("bucket", F.lit(None).cast("int")))
+        .select("dim", "band", "cell", "v", "q", "vec_id", "embedding", "bucket", "looks")
+        .groupBy("dim", "band", "cell", "v", "q")
+        .applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables: int = TABLES, seed: int = 1) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k nearest found vectors.
 
@@ -149,34 +190,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(is_query, F.lit(False)).alias("query"))
     rows = rows.where(F.col("vec_id").isNotNull() & F.coalesce(sound & F.exists("embedding", lambda x: x != 0), F.lit(False)))
     square = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    longest = {r[0]: r[1] for r in rows.groupBy(F.size("embedding")).agg(F.sqrt(F.max(square))).collect()}
+    square = F.least(F.greatest(square, F.lit(1e-300)), F.lit(1e300))
+    # Lengths within a band differ by a factor of 1.42 at most; unit vectors lie in the middle of one.
+    rows = rows.withColumn("band", F.round(F.log2(square)).cast("int"))
+    bands = rows.groupBy(F.size("embedding"), "band").agg(F.count("*"), F.sqrt(F.max(square))).collect()
+    longest = {(dim, band): length for dim, band, count, length in bands if count > WHOLE}
     kind = rows.schema["embedding"].dataType.simpleString()
-    schema = f"vec_id long, embedding {kind}, query boolean, buckets array<int>, probes array<array<int>>"
-    hashed = stored(rows.mapInArrow(_hash(longest, tables, seed), schema), "buckets")
+    schema = f"vec_id long, embedding {kind}, query boolean, band int, buckets array<int>, probes array<array<int>>"
+    hashed = stored(rows.mapInArrow(_hash(longest, tables, seed), schema), "buckets").withColumn("dim", F.size("embedding"))
 
     cell = lambda table, bucket: (table * CELLS + bucket % CELLS).alias("cell")
-    dim = F.size("embedding").alias("dim")
-    base = hashed.select("vec_id", "embedding", dim, F.posexplode("buckets").alias("no", "bucket"))
-    base = base.select("vec_id", "embedding", "dim", cell(F.col("no"), F.col("bucket")), "bucket", F.lit(None).cast("array<int>").alias("looks"))
-    asked = hashed.where("query").select("vec_id", "embedding", dim, F.posexplode("probes").alias("no", "looks"))
+    base = hashed.select("vec_id", "embedding", "dim", "band", F.posexplode("buckets").alias("no", "bucket"))
+    base = base.select("vec_id", "embedding", "dim", "band", cell(F.col("no"), F.col("bucket")), "bucket")
+    asked = hashed.where("query").select("vec_id", "embedding", "dim", F.posexplode("probes").alias("no", "looks"))
     asked = asked.withColumn("group", F.explode(F.array_distinct(F.transform("looks", lambda b: b % CELLS))))
-    asked = asked.select("vec_id", "embedding", "dim", cell(F.col("no"), F.col("group")), F.lit(None).cast("int").alias("bucket"), "looks")
+    asked = asked.select("vec_id", "embedding", "dim", cell(F.col("no"), F.col("group")), "looks")
 
-    # At most tables * CELLS rows per vector length.
-    parts = lambda df, size, name: df.groupBy("dim", "cell").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-    grid = parts(base, VECTOR_PART, "v_parts").join(parts(asked, QUERY_PART, "q_parts"), ["dim", "cell"])
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    one = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    base = base.join(F.broadcast(grid), ["dim", "cell"]).withColumn("v", one("v_parts")).withColumn("q", every("q_parts"))
-    asked = asked.join(F.broadcast(grid), ["dim", "cell"]).withColumn("q", one("q_parts")).withColumn("v", every("v_parts"))
-    found = (
-        base.unionByName(asked)
-        .select("dim", "cell", "v", "q", "vec_id", "embedding", "bucket", "looks")
-        .groupBy("dim", "cell", "v", "q")
-        .applyInArrow(_nearest(k), "query_id long, vec_id long, score double")
-    )
-    # A pair turns up once per table at most, so the k best pairs are among the first k * tables rows.
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    few = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k * tables)
-    ranked = few.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    whole = F.lit(WHOLE_CELL).alias("cell")
+    every_base = hashed.select("vec_id", "embedding", "dim", "band", whole, F.lit(0).alias("bucket"), "buckets")
+    every_asked = hashed.where("query").select("vec_id", "embedding", "dim", whole, F.array(F.lit(0)).alias("looks"))
+    small = every_base.where(F.size("buckets") == 0).drop("buckets")
+    return _best(_search(base.unionByName(small), asked.unionByName(every_asked), k), k, tables)

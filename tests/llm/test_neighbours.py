@@ -16,6 +16,7 @@ def search(spark, rows, **more):
 
 def test_recall_order_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTOR_PART", 50)
+    monkeypatch.setattr(neighbours, "WHOLE", 50)
     rnd = np.random.RandomState(1)
     vectors = (rnd.normal(size=(800, 24)) + 2 * rnd.normal(size=(12, 24))[rnd.randint(0, 12, 800)]).astype(np.float32)
     vectors[100:400] = vectors[100]
@@ -37,3 +38,20 @@ def test_few_candidates_and_empty(spark):
     got = search(spark, [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 0.1])]).collect()
     assert [tuple(r)[:3] for r in got] == [(0, 1, 1), (0, 2, 2)]
     assert search(spark, []).collect() == []
+
+
+def test_recall_with_vectors_of_different_lengths(spark):
+    rnd = np.random.RandomState(3)
+    vectors = rnd.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1:4] *= 10
+    vectors[2000:] *= rnd.uniform(0.5, 2, size=(2000, 1))
+    vectors = vectors.astype(np.float32)
+    got = search(spark, [(k, v.tolist()) for k, v in enumerate(vectors)]).toPandas()
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    found = 0
+    for query, part in got.groupby("query_id"):
+        exact[query, query] = -np.inf
+        assert len(part) == 20
+        found += len(set(np.argsort(-exact[query])[:20]) & set(part.vec_id))
+    assert got.query_id.nunique() == 200 and found / 4000 >= 0.93, found / 4000
