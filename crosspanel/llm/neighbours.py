@@ -7,7 +7,8 @@ axes in every table, and all vectors found there are ranked by their exact
 inner product.
 
 Vectors are hashed in bands of similar length, so that a few long ones do not
-make all others look alike.  Bands with few vectors are searched whole.
+make all others look alike.  Bands with few vectors are searched whole, and so
+is everything for a query whose buckets hold too little.
 """
 
 from __future__ import annotations
@@ -183,8 +184,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     candidate.  ``score`` is the inner product of the vectors as given, in
     double precision; equal scores go by the smaller vec_id.  Vectors that are
     null, empty, zero or hold a null or non-finite component take no part, and
-    vectors of different lengths do not meet.  A query with fewer candidates
-    has fewer rows.
+    vectors of different lengths do not meet.  Only a query with fewer than k
+    candidates has fewer rows, one for each.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.coalesce(is_query, F.lit(False)).alias("query"))
@@ -210,4 +211,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     every_base = hashed.select("vec_id", "embedding", "dim", "band", whole, F.lit(0).alias("bucket"), "buckets")
     every_asked = hashed.where("query").select("vec_id", "embedding", "dim", whole, F.array(F.lit(0)).alias("looks"))
     small = every_base.where(F.size("buckets") == 0).drop("buckets")
-    return _best(_search(base.unionByName(small), asked.unionByName(every_asked), k), k, tables)
+    nearest = stored(_best(_search(base.unionByName(small), asked.unionByName(every_asked), k), k, tables), "nearest")
+
+    # Queries that found too little are compared with all vectors.
+    candidates = hashed.groupBy("dim").agg((F.count("*") - 1).alias("candidates"))
+    found = nearest.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"))
+    short = every_asked.join(F.broadcast(candidates), "dim").join(found, "vec_id", "left")
+    short = short.where(F.coalesce("found", F.lit(0)) < F.least(F.lit(k), "candidates")).drop("candidates", "found")
+    more = _search(every_base.drop("buckets"), short, k)
+    return _best(nearest.drop("rank").unionByName(more), k, 2)

@@ -40,6 +40,15 @@ def test_few_candidates_and_empty(spark):
     assert search(spark, []).collect() == []
 
 
+def test_every_query_gets_all_it_can(spark, monkeypatch):
+    rnd = np.random.RandomState(2)
+    rows = [(k, v.tolist()) for k, v in enumerate(rnd.normal(size=(15, 64)))] + [(100 + k, v.tolist()) for k, v in enumerate(rnd.normal(size=(41, 32)))]
+    for whole in (neighbours.WHOLE, 0):
+        monkeypatch.setattr(neighbours, "WHOLE", whole)
+        counts = {r.query_id: r["count"] for r in search(spark, rows).groupBy("query_id").count().collect()}
+        assert counts == {0: 14, 100: 20, 120: 20, 140: 20}
+
+
 def test_recall_with_vectors_of_different_lengths(spark):
     rnd = np.random.RandomState(3)
     vectors = rnd.normal(size=(4000, 64))
