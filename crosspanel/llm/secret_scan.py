@@ -29,6 +29,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Character classes: pattern of a stretch, what it must contain, and the least entropy of a window in bits.
 CLASSES = (
     (re.compile(r"[0-9A-Fa-f]{20,}"), (re.compile("[0-9]"), re.compile("[A-Fa-f]")), 3.0),
+    # In one letter case, nearly all random strings of 32 characters reach 3.5; in documentation, only some words run together do.
+    (re.compile(r"[a-z0-9]{20,}"), (re.compile("[0-9]"), re.compile("[a-z]")), 3.5),
+    (re.compile(r"[A-Z0-9]{20,}"), (re.compile("[0-9]"), re.compile("[A-Z]")), 3.5),
     (re.compile(r"[A-Za-z0-9]{20,}"), (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), (re.compile("[0-9]"), re.compile("[a-z]"), re.compile("[A-Z]")), 3.9),
 )
