@@ -1,7 +1,7 @@
 """From raw documents to training tokens, one stored stage after the other.
 
 Each stage is a function of (spark, documents, source folder).  All but the
-last return the columns of ``documents``; ``doc_id`` is unique and never null.
+last return the columns of ``documents``; ``doc_id`` may be null or repeat.
 """
 
 from __future__ import annotations
@@ -32,15 +32,25 @@ def _rows(keyed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Set each document's language; documents without letters, or of which no language has half, go."""
-    found = identify_languages(_keyed(docs), learn(docs)).where("lang_pred <> 'und' and score >= 0.5")
+    """Set each document's language; documents without letters, or of which no language has half, go.
+
+    Where no document states its language, none can be learned, and all with letters stay.
+    """
+    model = learn(docs)
+    if not model.langs:
+        return _rows(_keyed(docs.where(F.col("text").rlike(r"\p{L}"))), docs)
+    found = identify_languages(_keyed(docs), model).where("lang_pred <> 'und' and score >= 0.5")
     return _rows(found.withColumn("doc_id", F.col("doc_id").withField("lang", F.col("lang_pred"))), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
-    copies = near_duplicate_components(docs, width=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest doc_id of each group that shares 80% of its five-word shingles."""
+    # Stored, as the numbers could differ when worked out again.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text"), width=5, percent=80)
+    members = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -21,3 +21,14 @@ def test_every_stage_takes_effect(spark):
     encoded = corpus_pipeline.run(spark, folder)
     texts = {r.doc_id: r.text for r in decode_pieces(encoded, piece_model()).collect()}
     assert texts == {1: plain, 3: "before it  after it", 4: "my [secret] ok"}
+
+
+def test_missing_languages_and_ids_lose_no_document(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = [" ".join(f"{name}{k} and" for k in range(40)) for name in ("red", "green", "blue", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[3]), (9, texts[2]), (8, "123 !"), (None, None)]
+    docs = [(k, text, None, "made up", len(text or "")) for k, text in rows]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(table_path(folder, "documents"))
+    spark.createDataFrame([(1, "nothing of this")], "item_id long, text string").write.parquet(table_path(folder, "benchmark"))
+    got = decode_pieces(corpus_pipeline.run(spark, folder), piece_model()).collect()
+    assert sorted((r.text, r.doc_id) for r in got) == sorted(zip(texts, [None, None, 7, 7]))
