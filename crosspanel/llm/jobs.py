@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from crosspanel.llm.decontaminate import find_benchmark_passages
 from crosspanel.llm.language import identify_languages, learn
+from crosspanel.llm.lexical_search import search_documents
 from crosspanel.llm.near_duplicates import near_duplicate_components
 from crosspanel.llm.neighbours import nearest_neighbours
+from crosspanel.llm.packing import cut_documents, pack_pieces
 from crosspanel.llm.piece_encoding import encode_pieces
 from crosspanel.llm.secret_scan import find_secrets
 from crosspanel.llm.shards import assign_shards
@@ -113,3 +115,19 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, searched among all."""
     return nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return search_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"), k=50)
+
+
+def word_tokenizer(path: str | None = None) -> bytes:
+    """Content of a tokenizers JSON file; by default the one in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_bytes()
+
+
+def packed_documents(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = cut_documents(read_table(spark, source_dir, "documents"), word_tokenizer(tokenizer_path), capacity=2048)
+    return pack_pieces(pieces.drop("token_ids"), capacity=2048)
