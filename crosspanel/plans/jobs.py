@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosspanel import defaults
-from crosspanel.operators import charts, clean, features, history, models, quality, stats
+from crosspanel.operators import as_of, charts, clean, features, history, models, names, quality, sessions, shapes, stats
 from crosspanel.operators.upsert import CurrentValues
 from crosspanel.plans import cross_section as cs_plan
 from crosspanel.plans.analysis import Analysis
 from crosspanel.sources import sdmx, survey
 from crosspanel.sources.store import StageStore, optional_store, shared_dir
-from crosspanel.sources.tables import Tables, data_digest, table_path
+from crosspanel.sources.tables import Tables, data_digest, read_table, table_path
 from crosspanel.streaming import loads
 
 
@@ -595,6 +595,64 @@ def inclusion_panel_regression(spark: SparkSession, source_dir: str, years=defau
     return spark.createDataFrame(found, "variable string, coef double, n bigint, economies bigint")
 
 
+def values_as_of(spark: SparkSession, source_dir: str, indicator_id: str = defaults.TARGET_INDICATOR,
+                 year: int = defaults.ANALYSIS_YEAR) -> DataFrame:
+    """The target value that was known for its economy when each SDMX series landed."""
+    t = _tables(spark, source_dir)
+    return as_of.values_as_of(t.sdmx_series, t.indicator_values, indicator_id, year)
+
+
+def misspelt_economies(spark: SparkSession, source_dir: str, max_distance: int = 2) -> DataFrame:
+    """Economy names that the country list lacks, with the closest names in it."""
+    t = _tables(spark, source_dir)
+    return names.misspelt_economies(t.indicator_values, t.economies, max_distance)
+
+
+def neighbouring_economies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of economies whose map shapes touch or overlap."""
+    t = _tables(spark, source_dir)
+    return shapes.neighbouring_economies(t.world_shapes, t.economies)
+
+
+def gap_filled_panel(spark: SparkSession, source_dir: str, dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """Yearly values of the survey indicators, interpolated between the waves."""
+    t = _tables(spark, source_dir)
+    listed = survey.survey_indicator_list(t.data_sources, t.indicator_catalog, dataset_name)
+    return history.gap_filled_panel(survey.latest_values(t.indicator_values), listed)
+
+
+def landing_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is new and what is gone in the value records of each landing day."""
+    return history.landing_differences(_tables(spark, source_dir).indicator_values)
+
+
+def coverage_totals(spark: SparkSession, source_dir: str, dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """How many economies take part in the survey, by region, income group and year, with subtotals."""
+    t = _tables(spark, source_dir)
+    listed = survey.survey_indicator_list(t.data_sources, t.indicator_catalog, dataset_name)
+    return history.coverage_totals(survey.latest_values(t.indicator_values), listed, t.economies)
+
+
+def frequent_values(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Values that suspiciously many economies report for one indicator and year."""
+    return history.frequent_values(survey.latest_values(_tables(spark, source_dir).indicator_values), min_share)
+
+
+# -- user events ------------------------------------------------------------------
+
+
+def event_sessions_stream(spark: SparkSession, source_dir: str, gap: str = sessions.GAP, lateness: str | None = None) -> DataFrame:
+    """Stream user events into the stored table of sessions."""
+    name = f"event_sessions_{_source_tag(f'{source_dir}|{gap}|{lateness}')}"
+    return loads.event_sessions_stream(spark, table_path(source_dir, "events"), name=name, gap=gap, lateness=lateness)
+
+
+def concurrent_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many user sessions are open in each minute."""
+    events = read_table(spark, source_dir, "events").distinct()
+    return sessions.concurrent_sessions(sessions.merge_sessions(sessions.partial_sessions(events)))
+
+
 # -- the whole run --------------------------------------------------------------
 
 

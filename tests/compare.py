@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -13,7 +14,7 @@ from crosspanel.sources.tables import TABLES, table_path
 def duckdb_frame(source_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in (*TABLES, "events"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(source_dir, name)}')")
     return con.execute(sql).fetchdf()
 
@@ -27,6 +28,8 @@ def _norm(v, digits: int):
         if v == 0:
             return 0.0
         return float(f"{v:.{digits}g}")
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if hasattr(v, "item"):
