@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose pieces a task remembers before it starts afresh, and characters of text it encodes at once.
-REMEMBERED = 400_000
-PART_CHARS = 2_000_000
+REMEMBERED = 100_000
+PART_CHARS = 250_000
+#: Rows whose texts are Python strings at the same time.
+ROWS = 500
 #: Longer words are merged one by one, from a heap.
 SHORT = 32
 NONE = np.iinfo(np.int64).max
@@ -336,7 +338,7 @@ def _parts(texts: list):
 def _encode(model: bytes, dropout: float, seed: int):
     def run(batches):
         encoder = Encoder(model, dropout, seed)
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS)):
             texts = batch.column(1).to_pylist()
             documents = batch.column(2).to_numpy().view(np.uint64)
             for low, high in _parts(texts):
