@@ -47,18 +47,16 @@ def band_rows(similarity: float, coordinates: int = COORDINATES, miss: float = 1
     return max(fits, default=1)
 
 
-@functools.lru_cache(maxsize=2)
-def _turns(coordinates: int, seed: int) -> np.ndarray:
+def circle_turns(coordinates: int = COORDINATES, seed: int = 1) -> np.ndarray:
     """Row p holds the orders met at position p as the circle turns."""
     order = np.random.RandomState(seed).permutation(CIRCLE).astype(np.int32)
     return np.lib.stride_tricks.sliding_window_view(np.concatenate([order, order[: coordinates - 1]]), coordinates)
 
 
-def signature(shingle_set: np.ndarray, coordinates: int = COORDINATES, seed: int = 1) -> np.ndarray:
+def signature(shingle_set: np.ndarray, turns: np.ndarray, seed: int = 1) -> np.ndarray:
     """The circulant MinHash coordinates of a non-empty shingle set."""
-    turns = _turns(coordinates, seed)
     position = (mix(shingle_set ^ np.uint64(seed)) & np.uint64(CIRCLE - 1)).astype(np.int64)
-    low = np.full(coordinates, CIRCLE, dtype=np.int32)
+    low = np.full(turns.shape[1], CIRCLE, dtype=np.int32)
     for at in range(0, len(position), 2048):
         np.minimum(low, turns[position[at : at + 2048]].min(axis=0), out=low)
     return low
@@ -76,6 +74,7 @@ def _sign(width: int, rows: int, seed: int):
     bands = COORDINATES // rows
 
     def run(batches):
+        turns = circle_turns(COORDINATES, seed)
         for batch in batches:
             size, one, two, keys, bits = [], [], [], [], []
             for found in _sets(batch.column(1), width):
@@ -86,7 +85,7 @@ def _sign(width: int, rows: int, seed: int):
                     keys.append(None)
                     bits.append(np.zeros(128, dtype=np.uint8))
                     continue
-                low = signature(found, COORDINATES, seed)
+                low = signature(found, turns, seed)
                 key = np.arange(bands, dtype=np.uint64)
                 for part in low[: bands * rows].reshape(bands, rows).T.astype(np.uint64):
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + part)
