@@ -79,7 +79,6 @@ def scan_text(text: str, allowed: re.Pattern, window: int = WINDOW) -> list[tupl
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
     for run in CANDIDATE.finditer(text):
         candidate = run[0]
         if allowed.fullmatch(candidate):
@@ -92,7 +91,7 @@ def scan_text(text: str, allowed: re.Pattern, window: int = WINDOW) -> list[tupl
                     spans |= {(base + a, base + b) for a, b in random_stretches(part[0], window, limit)}
         reach = -1
         for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
-            if end > reach and not any(a <= start and end <= b for a, _, b in known):
+            if end > reach:
                 found.append((start, 3, end))
             reach = max(reach, end)
     return sorted(found)
@@ -117,7 +116,8 @@ def find_secrets(documents: DataFrame, allowed: tuple[str, ...] = ALLOWED, windo
 
     ``allowed`` holds patterns; a candidate that one of them matches whole is
     no entropy finding.  Known forms are reported whatever the allow-list
-    says.  A null or empty text has no secrets.
+    says, and entropy findings also where they overlap a known form.  A null or
+    empty text has no secrets; repeated rows are scanned one by one.
     """
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
