@@ -14,7 +14,9 @@ thousands of pieces and ends with about one sequence more than its tokens need.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,12 @@ from crosspanel.llm.tables import stored
 #: Pieces that one task packs.
 LOT = 16384
 #: Bytes of text encoded at once, and words whose ids a task remembers before it starts afresh.
-PART_BYTES = 1 << 20
-REMEMBERED = 200_000
+PART_BYTES = 8 << 20
+REMEMBERED = 500_000
+#: New words handed to the tokenizer at once, and plain ones put into one text.
+ENCODED, LINE = 20_000, 64
+#: Latin letters, perhaps with punctuation after them: one or two parts to a tokenizer that splits at punctuation.
+PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")
 
 
 class WordIds:
@@ -42,20 +48,50 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        signs, normalizer = "".join(map(chr, range(33, 127))), self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(signs) == signs.lower()
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.closes[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has."""
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        ids = [e.ids for e in found]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes
+
+    def _encoded_plain(self, words: list[str], parts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of known numbers of parts, many to a text: each part ends with a token that closes it."""
+        lines = [" ".join(words[at : at + LINE]) for at in range(0, len(words), LINE)]
+        ids, _ = self._encoded(lines)
+        closing = np.flatnonzero(self.closes[ids])
+        if len(closing) != sum(parts):  # this tokenizer does not mark the ends of words
+            return self._encoded(words)
+        return ids, np.diff(closing[np.cumsum(parts, dtype=np.int64) - 1], prepend=-1)
+
     def _numbers(self, words: list[str]) -> np.ndarray:
-        new = [word for word in words if word not in self.number]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.number.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            self.sizes = np.concatenate([self.sizes, np.array([len(ids) for ids in found], np.int64)])
-            self.ids = np.concatenate([self.ids, np.array([k for ids in found for k in ids], np.int32)])
-        return np.array([self.number[word] for word in words], np.int64)
+        # Case makes no difference to the tokens of ASCII words, as the tokenizer lowers it first.
+        words = [word.lower() if self.lowers and word.isascii() else word for word in words]
+        known = self.number
+        new = [word for word in dict.fromkeys(words) if word not in known]
+        for at in range(0, len(new), ENCODED):
+            plain, parts, other = [], [], []
+            for word in new[at : at + ENCODED]:
+                if match := PLAIN.fullmatch(word):
+                    plain.append(word)
+                    parts.append(2 if match[1] else 1)
+                else:
+                    other.append(word)
+            for some, (ids, sizes) in ((plain, self._encoded_plain(plain, parts)), (other, self._encoded(other))):
+                known.update(zip(some, range(len(known), len(known) + len(some))))
+                self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has.  No text is null."""
@@ -63,7 +99,7 @@ class WordIds:
             self._forget()
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        number = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        number = self._numbers(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         sizes = self.sizes[number]
         starts = (np.cumsum(self.sizes) - self.sizes)[number]
         ends = np.append(0, np.cumsum(sizes))
