@@ -7,8 +7,8 @@ axes in every table, and all vectors found there are ranked by their exact
 inner product.
 
 Vectors are hashed in bands of similar length, so that a few long ones do not
-make all others look alike.  Bands with few vectors are searched whole, and so
-is everything for a query whose buckets hold too little.
+make all others look alike.  A query whose buckets hold too little is compared
+with all vectors.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from crosspanel.llm.tables import stored
 
 TABLES = 4
-#: Share of the signed axes that a query looks at; recall was at least 0.94 on tables of 500 vectors and rises with more.
+#: Share of the signed axes that a query looks at.
 PROBED = 0.25
 #: Buckets of a table are gathered into this many cells, and cells are cut into parts that fit a task.
 CELLS = 16
 VECTOR_PART, QUERY_PART = 8192, 4096
-#: Bands of up to so many vectors are not hashed; every query sees all of them, in a cell of their own.
-WHOLE, WHOLE_CELL = 512, -1
+#: The cell in which queries are compared with all vectors.
+WHOLE_CELL = -1
 
 
 def rotated(vectors: np.ndarray, seed: int) -> np.ndarray:
@@ -61,8 +61,7 @@ def _widened(vectors: np.ndarray, longest: np.ndarray, query: bool) -> np.ndarra
 def _hash(longest: dict[tuple[int, int], float], tables: int, seed: int):
     """Task function: each vector's bucket per table, and for queries the buckets to look into.
 
-    ``longest`` has the greatest length by number of components and band;
-    vectors of bands that it lacks get no buckets.
+    ``longest`` has the greatest length by number of components and band.
     """
 
     def run(batches):
@@ -78,7 +77,7 @@ def _hash(longest: dict[tuple[int, int], float], tables: int, seed: int):
                 rows = np.flatnonzero(sizes == dim)
                 vectors = values[start[rows][:, None] + np.arange(dim)]
                 asked = np.flatnonzero(query[rows])
-                scale = np.array([longest.get((dim, bands[row]), np.inf) for row in rows])[:, None]
+                scale = np.array([longest[dim, bands[row]] for row in rows])[:, None]
                 keys = np.empty((len(rows), tables), dtype=np.int32)
                 looks = []
                 for table in range(tables):
@@ -90,7 +89,7 @@ def _hash(longest: dict[tuple[int, int], float], tables: int, seed: int):
                     count = max(1, int(PROBED * signed.shape[1]))
                     looks.append(np.argsort(-signed, axis=1, kind="stable")[:, :count])
                 for k, row in enumerate(rows):
-                    own[row] = keys[k] if scale[k, 0] < np.inf else []
+                    own[row] = keys[k]
                 for k, row in enumerate(rows[asked]):
                     probes[row] = [look[k].astype(np.int32) for look in looks]
             yield pa.RecordBatch.from_arrays(
@@ -194,8 +193,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     square = F.least(F.greatest(square, F.lit(1e-300)), F.lit(1e300))
     # Lengths within a band differ by a factor of 1.42 at most; unit vectors lie in the middle of one.
     rows = rows.withColumn("band", F.round(F.log2(square)).cast("int"))
-    bands = rows.groupBy(F.size("embedding"), "band").agg(F.count("*"), F.sqrt(F.max(square))).collect()
-    longest = {(dim, band): length for dim, band, count, length in bands if count > WHOLE}
+    bands = rows.groupBy(F.size("embedding"), "band").agg(F.sqrt(F.max(square))).collect()
+    longest = {(dim, band): length for dim, band, length in bands}
     kind = rows.schema["embedding"].dataType.simpleString()
     schema = f"vec_id long, embedding {kind}, query boolean, band int, buckets array<int>, probes array<array<int>>"
     hashed = stored(rows.mapInArrow(_hash(longest, tables, seed), schema), "buckets").withColumn("dim", F.size("embedding"))
@@ -207,16 +206,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     asked = asked.withColumn("group", F.explode(F.array_distinct(F.transform("looks", lambda b: b % CELLS))))
     asked = asked.select("vec_id", "embedding", "dim", cell(F.col("no"), F.col("group")), "looks")
 
-    whole = F.lit(WHOLE_CELL).alias("cell")
-    every_base = hashed.select("vec_id", "embedding", "dim", "band", whole, F.lit(0).alias("bucket"), "buckets")
-    every_asked = hashed.where("query").select("vec_id", "embedding", "dim", whole, F.array(F.lit(0)).alias("looks"))
-    small = every_base.where(F.size("buckets") == 0).drop("buckets")
-    nearest = stored(_best(_search(base.unionByName(small), asked.unionByName(every_asked), k), k, tables), "nearest")
+    nearest = stored(_best(_search(base, asked, k), k, tables), "nearest")
 
     # Queries that found too little are compared with all vectors.
+    whole = F.lit(WHOLE_CELL).alias("cell")
+    every_base = hashed.select("vec_id", "embedding", "dim", "band", whole, F.lit(0).alias("bucket"))
+    every_asked = hashed.where("query").select("vec_id", "embedding", "dim", whole, F.array(F.lit(0)).alias("looks"))
     candidates = hashed.groupBy("dim").agg((F.count("*") - 1).alias("candidates"))
     found = nearest.groupBy(F.col("query_id").alias("vec_id")).agg(F.count("*").alias("found"))
     short = every_asked.join(F.broadcast(candidates), "dim").join(found, "vec_id", "left")
     short = short.where(F.coalesce("found", F.lit(0)) < F.least(F.lit(k), "candidates")).drop("candidates", "found")
-    more = _search(every_base.drop("buckets"), short, k)
+    more = _search(every_base, short, k)
     return _best(nearest.drop("rank").unionByName(more), k, 2)

@@ -16,7 +16,6 @@ def search(spark, rows, **more):
 
 def test_recall_order_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "VECTOR_PART", 50)
-    monkeypatch.setattr(neighbours, "WHOLE", 50)
     rnd = np.random.RandomState(1)
     vectors = (rnd.normal(size=(800, 24)) + 2 * rnd.normal(size=(12, 24))[rnd.randint(0, 12, 800)]).astype(np.float32)
     vectors[100:400] = vectors[100]
@@ -40,13 +39,11 @@ def test_few_candidates_and_empty(spark):
     assert search(spark, []).collect() == []
 
 
-def test_every_query_gets_all_it_can(spark, monkeypatch):
+def test_every_query_gets_all_it_can(spark):
     rnd = np.random.RandomState(2)
     rows = [(k, v.tolist()) for k, v in enumerate(rnd.normal(size=(15, 64)))] + [(100 + k, v.tolist()) for k, v in enumerate(rnd.normal(size=(41, 32)))]
-    for whole in (neighbours.WHOLE, 0):
-        monkeypatch.setattr(neighbours, "WHOLE", whole)
-        counts = {r.query_id: r["count"] for r in search(spark, rows).groupBy("query_id").count().collect()}
-        assert counts == {0: 14, 100: 20, 120: 20, 140: 20}
+    counts = {r.query_id: r["count"] for r in search(spark, rows).groupBy("query_id").count().collect()}
+    assert counts == {0: 14, 100: 20, 120: 20, 140: 20}
 
 
 def test_recall_with_vectors_of_different_lengths(spark):
