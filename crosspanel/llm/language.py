@@ -23,26 +23,43 @@ SCRIPTS = (
     (0x1100, "Hangul"), (0x1200, "Ethiopic"), (0x13A0, ""), (0x1E00, "Latin"), (0x1F00, "Greek"), (0x2000, ""),
     (0x3040, "Kana"), (0x3100, ""), (0x3400, "Han"), (0xA000, ""), (0xAC00, "Hangul"), (0xD7B0, ""),
     (0xF900, "Han"), (0xFB00, ""),
-)
+)
 NAMES = sorted({name for _, name in SCRIPTS})
 SCRIPT_STARTS = np.array([0] + [start for start, _ in SCRIPTS])
 SCRIPT_OF = np.array([NAMES.index("")] + [NAMES.index(name) for _, name in SCRIPTS])
 
 LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 FOLD = np.where(LETTERS, LOWER, 0x20).astype(np.uint8)
+#: Characters between words, by the first two bytes of their UTF-8 form and their length: signs of
+#: Latin-1, punctuation and symbols from U+2000 to U+2BFF, CJK punctuation, variation selectors, emoji.
+SIGNS = ((0xC2, 0x80, 0xA9, 2), (0xC2, 0xAB, 0xB4, 2), (0xC2, 0xB6, 0xB9, 2), (0xC2, 0xBB, 0xBF, 2),
+         (0xE2, 0x80, 0xAF, 3), (0xE3, 0x80, 0x80, 3), (0xEF, 0xB8, 0xB8, 3), (0xF0, 0x9F, 0x9F, 4))
 #: A script belongs to a language if at least this share of its words is written in it.
 SCRIPT_SHARE = 0.001
 SWITCH = 12.0
 PIECE = 128
 
 
+def _folded(raw: np.ndarray) -> np.ndarray:
+    """Letters in lower case, and blanks for everything else."""
+    data = FOLD[raw]
+    second = np.append(raw[1:], np.uint8(0))
+    for lead in {sign[0] for sign in SIGNS}:
+        at = np.flatnonzero(raw == lead)
+        for _, low, high, size in (sign for sign in SIGNS if sign[0] == lead):
+            these = at[(second[at] >= low) & (second[at] <= high)]
+            for k in range(size):
+                data[these + k] = 0x20
+    return data
+
+
 def _words(block: Block):
     """Word starts, ends and first words of texts; the triple bucket of each byte; a last bucket and the script of each word.
 
     A word's triples begin after two blanks and end with one, so they depend on
     the word alone.  Bytes between words have the bucket ``TRIPLES``.
     """
-    data = FOLD[block.data]
+    data = _folded(block.data)
     starts, ends, first = split_words(Block(data, block.bounds, block.first), LETTERS)
     wide = data.astype(np.uint32)
     code = np.zeros(len(data), dtype=np.uint32)
@@ -71,7 +88,7 @@ def _count(batches):
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         langs = np.array(batch.column(1).to_pylist(), dtype=object)
-        for block in text_blocks(batch.column(0)):
+        for block in text_blocks(batch.column(0), 1 << 20):
             starts, ends, first, buckets, tail, script = _words(block)
             own = langs[block.first : block.first + block.rows]
             for lang in set(own.tolist()):
@@ -104,7 +121,8 @@ class Model:
         smooth = triples + 0.1
         self.scores = np.vstack([np.log(smooth / smooth.sum(axis=0)), np.zeros((1, table.shape[1]))]).astype(np.float32)
         allowed = scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(axis=0), 1)
-        # A script that no language uses tells nothing about the language.
+        # A script that no language uses tells nothing about the language, nor does one that is not known.
+        allowed[NAMES.index("")] = True
         self.barred = np.where(allowed | ~allowed.any(axis=1, keepdims=True), 0, -1e4).astype(np.float32)
 
     def word_scores(self, starts, buckets, tail, script) -> np.ndarray:
@@ -216,7 +234,7 @@ def _identify(model: Model, penalty: float):
                     low, high = block.bounds[doc : doc + 2]
                     if latin[doc] or any(c.isalpha() for c in block.data[low:high].tobytes().decode()):
                         preds.append(langs[int(row.argmax())])
-                        scores.append(float(row.max() / row.sum()))
+                        scores.append(float(row.max() / max(row.sum(), 1)))
                     else:
                         preds.append("und")
                         scores.append(0.0)

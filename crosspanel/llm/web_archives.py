@@ -203,7 +203,7 @@ RECORD = pa.schema(
         ("record_id", pa.string()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
     ]
-)
+)
 
 
 def _read(payloads: bool):

@@ -47,3 +47,16 @@ def test_spans_of_mixed_text(spark, model):
 def test_nothing_learned(spark):
     df = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string")
     assert identify_languages(df, learn(df)).first().lang_pred == "und"
+
+
+def test_quotes_dashes_and_emoji_tell_nothing_about_the_language(spark):
+    """Only one language was learned with these signs; the others keep their texts in one span."""
+    rnd = random.Random(3)
+    words = lambda parts, n: ["".join(rnd.choices(parts, k=3)) for _ in range(n)]
+    aa, bb = ["lo", "mi", "ta", "re"], ["kur", "sch", "ngu", "ett"]
+    rows = [("aa", " ".join(words(aa, 60))) for _ in range(20)] + [("bb", " ".join(f"“{w}” – 🙂" for w in words(bb, 60))) for _ in range(20)]
+    model = learn(spark.createDataFrame(rows, "lang string, text string"))
+    texts = ["“" + "” “".join(words(aa, 5)) + "” …", "lomita 🙂 remilo — tarelo ❤️ «mimita»", "ª"]
+    got = [identify_languages(spark.createDataFrame([(1, t)], "doc_id long, text string"), model).first() for t in texts]
+    assert [(r.lang_pred, r.score, len(r.spans)) for r in got[:2]] == [("aa", 1.0, 1)] * 2
+    assert got[2].lang_pred in ("aa", "bb") and 0 <= got[2].score <= 1
