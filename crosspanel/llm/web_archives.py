@@ -33,6 +33,8 @@ from crosspanel.llm.tables import new_folder, stored
 #: Size at which a writer begins the next archive, and bytes of records read at once.
 ARCHIVE_BYTES, RANGE_BYTES = 32 << 20, 8 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Record indexes; other files beside them, such as an index of an index, name no records.
+INDEXES = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 
 
 def digest(payload: bytes) -> str:
@@ -163,7 +165,7 @@ def _locate(batches):
                 members = zip_members(file, file.size())
                 starts = {}
                 for name, (header, _, method) in members.items():
-                    if name.startswith(("archive/", "indexes/")) and not name.endswith("/"):
+                    if name.startswith("archive/") and not name.endswith("/") or name.startswith("indexes/") and name.endswith(INDEXES):
                         if method != 0:
                             raise ValueError(f"{path}: {name} is compressed, so its records cannot be read in place")
                         starts[name] = _data_start(file, header)

@@ -32,3 +32,11 @@ def test_missing_languages_and_ids_lose_no_document(spark):
     spark.createDataFrame([(1, "nothing of this")], "item_id long, text string").write.parquet(table_path(folder, "benchmark"))
     got = decode_pieces(corpus_pipeline.run(spark, folder), piece_model()).collect()
     assert sorted((r.text, r.doc_id) for r in got) == sorted(zip(texts, [None, None, 7, 7]))
+
+
+def test_near_duplicates_keep_every_column(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text, "a", "x"), (2, text, "b", "y"), (3, "", "c", None)], "doc_id long, text string, row string, row_ string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == [(1, text, "a", "x"), (3, "", "c", None)]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").collect() == []

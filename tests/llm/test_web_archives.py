@@ -52,3 +52,11 @@ def test_zip64_directory(tmp_path, monkeypatch):
 def test_no_zip_file():
     with pytest.raises(ValueError):
         zip_members(pa.BufferReader(b"x" * 100), 100)
+
+
+def test_files_beside_the_record_index_are_skipped(spark):
+    archives = write_archives(spark.createDataFrame(PAGES, "page_id long, url string, html string"))
+    for row in archives.collect():
+        with zipfile.ZipFile(row[0].removeprefix("file:"), "a", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("indexes/index.idx", 'com,example)/ 2024 {"offset": 0, "length": 9, "filename": "index.cdx.gz"}')
+    assert read_archives(archives).count() == len(PAGES)
