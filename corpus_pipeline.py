@@ -45,12 +45,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares 80% of its five-word shingles."""
+    row = "row"
+    while row in docs.columns:
+        row += "_"
     # Stored, as the numbers could differ when worked out again.
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
-    groups = near_duplicate_components(rows.select(F.col("row").alias("doc_id"), "text"), width=5, percent=80)
-    members = rows.select("row", "doc_id").join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicate_components(rows.select(F.col(row).alias("doc_id"), "text"), width=5, percent=80)
+    members = rows.select(row, "doc_id").join(groups.select(F.col("doc_id").alias(row), "component_id"), row)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", row)).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
