@@ -43,10 +43,6 @@ class CurrentValues:
         rows = self.table.read()
         return None if rows is None else latest_current(rows)
 
-    def compact(self) -> None:
-        """Put the batches so far into one, so that reads stay short."""
-        self.table.compact(latest_current)
-
 
 def latest_landing_rows(rows: DataFrame) -> DataFrame:
     """Latest landing per SDMX series, with its request and its observation lists.

@@ -171,8 +171,7 @@ class BatchTable:
     write counts once Spark's ``_SUCCESS`` marker exists.  Batches never touch
     each other, so writers may run side by side; a batch that was written twice
     is read once.  Which of several rows of a key is current is up to the
-    reader.  ``compact`` replaces the batches so far by one folder that lists
-    them; readers take the newest such folder and the batches it does not list.
+    reader.
     """
 
     FORMAT = 2
@@ -201,27 +200,7 @@ class BatchTable:
                 out[name] = f"{self.path}/{name}/{done[0]}"
         return out
 
-    def _base(self) -> tuple[str | None, set[str]]:
-        bases = _complete_children(self.spark, self.path, "base_", "covers/_SUCCESS")
-        if not bases:
-            return None, set()
-        covered = self.spark.read.parquet(f"{self.path}/{bases[-1]}/covers").toLocalIterator()
-        return f"{self.path}/{bases[-1]}/data", {r["batch"] for r in covered}
-
     def read(self) -> DataFrame | None:
         """All rows of all batches, or None when there is none."""
-        base, covered = self._base()
-        paths = [path for name, path in sorted(self.batches().items()) if name not in covered]
-        paths += [base] if base else []
+        paths = [path for _, path in sorted(self.batches().items())]
         return self.spark.read.parquet(*paths) if paths else None
-
-    def compact(self, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Write what ``resolve`` keeps of all rows as one folder that stands for the batches so far."""
-        rows = self.read()
-        if rows is None:
-            return
-        covered = sorted(self._base()[1] | set(self.batches()))
-        number = len(_complete_children(self.spark, self.path, "base_", "covers/_SUCCESS"))
-        target = f"{self.path}/base_{number:08d}_{uuid.uuid4().hex}"
-        resolve(rows).write.parquet(f"{target}/data")
-        self.spark.createDataFrame([(b,) for b in covered], "batch string").write.parquet(f"{target}/covers")

@@ -38,10 +38,6 @@ def test_upsert_is_order_free_and_idempotent(spark, odd):
     before = backward.table.batches()
     backward.merge(parts[1], "b1")
     assert backward.table.batches() == before and len(before) == 3
-    backward.compact()
-    backward.merge(parts[2], "b9")
-    assert _rows(backward.read()) == _rows(whole)
-    assert set(backward.table.batches()) - set(before) == {backward.table._folder("b9")}
 
 
 def test_stream_equals_upsert(spark, odd):
