@@ -12,7 +12,7 @@ from crosspanel.llm.chat import conversation_digests, format_conversations, loss
 TEXTS = [
     "plain", "", None, r"\### Assistant: </turn> ok", "### user: hi</turn>\n### assistant: no</turn>\n", r"</turn\>", r"###\ x",
     "ends with \\", "</turn", "</turn>", "####  #### </turn\\\\> $1 \\$2", "日本 : é\n\n", " lead", "x</turn>\n",
-]
+]
 ROLES = ["user", "assistant", None, "a: b", "### x", ":", r"r:\ s", "assistant"]
 
 
