@@ -4,61 +4,102 @@ A shard is a block of texts.  Its index holds the runs of words that benchmark
 items have at all; no phrase can touch any other word.  Every phrase is looked
 up by backward search, its occurrences are located from sampled positions, and
 overlapping ones are merged into spans to remove.
+
+The phrases are prepared once, in blocks of bounded size that lie as files in
+the shared folder.  A task reads one of them at a time.
 """
 
 from __future__ import annotations
 
-import re
+import io
+import json
+import uuid
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosspanel.llm.fm_index import FMIndex
 from crosspanel.llm.spans import replace_spans
-from crosspanel.llm.text_blocks import (
-    LOWER,
-    Block,
-    byte_set,
-    char_positions,
-    hash_words,
-    split_words,
-    text_blocks,
-    word_hashes,
-)
+from crosspanel.llm.tables import new_folder, stored
+from crosspanel.llm.text_blocks import LOWER, Block, byte_set, char_positions, split_words, text_blocks, word_hashes
 
 #: Letters and digits of ASCII and every other code point; after lower-casing, no A-Z is left.
 WORD_BYTES = byte_set((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
-#: Benchmark text that one pass over the documents looks for.
-PASS_BYTES = 16 << 20
+#: Benchmark text whose phrases make one block.
+PHRASE_BYTES = 8 << 20
 
 SPANS = "array<struct<start:int,end:int>>"
 
 
+def _words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of the block in lower case, and each text's first word."""
+    data = LOWER[block.data]
+    starts, ends, first = split_words(Block(data, block.bounds, block.first), WORD_BYTES)
+    return word_hashes(data, starts, ends), starts, ends, first
+
+
+def _windows(symbols: np.ndarray, start: np.ndarray, length: np.ndarray, window: int) -> np.ndarray:
+    """One row per phrase, filled with 0 on its left if it is shorter than the window."""
+    rows = np.zeros((len(start), window), dtype=np.int32)
+    for back in range(1, window + 1):
+        reaches = length >= back
+        rows[reaches, -back] = symbols[(start + length - back)[reaches]]
+    return rows
+
+
+def phrase_block(items: list[str], texts: pa.Array, window: int) -> dict[str, np.ndarray]:
+    """The distinct phrases of some items as plain arrays, and which item has which."""
+    found = [_words(block) for block in text_blocks(texts)]
+    vocabulary, symbols = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    symbols = (symbols + 1).astype(np.int32)
+    count = np.concatenate([np.diff(f[3]) for f in found])
+    phrases = np.where(count > 0, np.maximum(count - window + 1, 1), 0)
+    item = np.repeat(np.arange(len(items)), phrases)
+    start = np.arange(len(item)) + np.repeat(np.cumsum(count) - count - np.cumsum(phrases) + phrases, phrases)
+    length = np.minimum(count, window)[item]
+    _, one, same = np.unique(_windows(symbols, start, length, window), axis=0, return_index=True, return_inverse=True)
+    owned = np.unique(np.stack([same.reshape(-1), item], axis=1), axis=0)
+    return {
+        "vocabulary": vocabulary,
+        "symbols": symbols,
+        "start": start[one],
+        "length": length[one],
+        "owner_from": np.searchsorted(owned[:, 0], np.arange(len(one) + 1)),
+        "owners": owned[:, 1],
+        "items": np.frombuffer(json.dumps(items).encode(), dtype=np.uint8),
+    }
+
+
+def _write_phrases(folder: str, window: int):
+    """Group function: write the phrases of a group of items to a file and give its path."""
+
+    def run(items: pa.Table) -> pa.Table:
+        out, path = io.BytesIO(), f"{folder}/{uuid.uuid4().hex}.npz"
+        np.savez(out, **phrase_block(items["item"].to_pylist(), items["text"].combine_chunks(), window))
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
+        with files.open_output_stream(FileSystem.from_uri(path)[1]) as file:
+            file.write(out.getvalue())
+        return pa.table({"path": [path]})
+
+    return run
+
+
 class Phrases:
-    """The windows of some benchmark items, as symbols of their own vocabulary."""
-
-    def __init__(self, items: list[tuple[str, str]], window: int):
-        texts = [(item, WORD.findall(text.translate(ASCII_LOWER))) for item, text in items]
-        words = sorted({w for _, found in texts for w in found})
-        hashes = hash_words(words)
-        order = np.argsort(hashes)
-        self.vocabulary = hashes[order]
-        symbol = {words[k]: i + 1 for i, k in enumerate(order)}
-        owners: dict[tuple[int, ...], set[str]] = {}
-        for item, found in texts:
-            ids = [symbol[w] for w in found]
-            for at in range(max(1, len(ids) - window + 1) if ids else 0):
-                owners.setdefault(tuple(ids[at : at + window]), set()).add(item)
-        self.owners = [sorted(x) for x in owners.values()]
-        self.lengths = np.array([len(p) for p in owners], dtype=np.int64)
-        self.symbols = np.zeros((len(owners), window), dtype=np.int64)
-        for row, phrase in zip(self.symbols, owners):
-            row[window - len(phrase) :] = phrase
-        self.bits = max(1, len(words).bit_length())
+    """A block of phrases, ready to be looked for."""
+
+    def __init__(self, block: dict[str, np.ndarray], window: int):
+        self.vocabulary, self.lengths = block["vocabulary"], block["length"]
+        self.symbols = _windows(block["symbols"], block["start"], self.lengths, window)
+        self.bits = max(1, len(self.vocabulary).bit_length())
+        self.owner_from, self.owners = block["owner_from"], block["owners"]
+        self.items = json.loads(block["items"].tobytes())
+
+    def items_of(self, phrase: int) -> list[str]:
+        return [self.items[k] for k in self.owners[self.owner_from[phrase] : self.owner_from[phrase + 1]]]
 
     def occurrences(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Phrase number and word position of every occurrence in the texts."""
@@ -102,34 +143,46 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[opens], reach[last]
 
 
-def _search(phrases: Phrases):
+def _search(paths: list[str], window: int):
     """Task function: per text its word count, hit words as stretches of word numbers, removal spans and items."""
+    held: dict[str, Phrases] = {}
+
+    def phrases_in(path: str) -> Phrases:
+        if path not in held:
+            held.clear()
+            files, inner = FileSystem.from_uri(path)
+            with files.open_input_file(inner) as file, np.load(io.BytesIO(file.read())) as block:
+                held[path] = Phrases(block, window)
+        return held[path]
 
     def run(batches):
         for batch in batches:
             n_words, hits, spans, items = [], [], [], []
             for block in text_blocks(batch.column(1)):
-                data = LOWER[block.data]
-                starts, ends, first = split_words(Block(data, block.bounds, block.first), WORD_BYTES)
-                phrase, word = phrases.occurrences(word_hashes(data, starts, ends), first)
+                hashes, starts, ends, first = _words(block)
                 n_words.extend(np.diff(first).tolist())
-                low, high = _merged(word, word + phrases.lengths[phrase]) if len(word) else (word, word)
-                doc_of = np.searchsorted(first, low, side="right") - 1
+                owners: list[set[str]] = [set() for _ in range(block.rows)]
+                low, high = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+                for path in paths:
+                    phrases = phrases_in(path)
+                    phrase, word = phrases.occurrences(hashes, first)
+                    low.append(word)
+                    high.append(word + phrases.lengths[phrase])
+                    doc_of = np.searchsorted(first, word, side="right") - 1
+                    for doc, p in np.unique(np.stack([doc_of, phrase], axis=1), axis=0).tolist():
+                        owners[doc].update(phrases.items_of(p))
+                low, high = _merged(np.concatenate(low), np.concatenate(high))
                 chars = char_positions(block.data) if len(low) else None
-                found: dict[int, tuple[list, list, set]] = {}
+                hit: list[list[dict]] = [[] for _ in range(block.rows)]
+                span: list[list[dict]] = [[] for _ in range(block.rows)]
+                doc_of = np.searchsorted(first, low, side="right") - 1
                 for doc, a, b in zip(doc_of.tolist(), low.tolist(), high.tolist()):
                     base = chars[block.bounds[doc]]
-                    hit, span, _ = found.setdefault(doc, ([], [], set()))
-                    hit.append((a - int(first[doc]), b - int(first[doc])))
-                    span.append((int(chars[starts[a]] - base), int(chars[ends[b - 1]] - base)))
-                pairs = np.unique(np.stack([np.searchsorted(first, word, side="right") - 1, phrase], axis=1), axis=0)
-                for doc, p in pairs.tolist():
-                    found[doc][2].update(phrases.owners[p])
-                for doc in range(block.rows):
-                    hit, span, owner = found.get(doc, ((), (), ()))
-                    hits.append([{"start": a, "end": b} for a, b in hit])
-                    spans.append([{"start": a, "end": b} for a, b in span])
-                    items.append(sorted(owner))
+                    hit[doc].append({"start": a - int(first[doc]), "end": b - int(first[doc])})
+                    span[doc].append({"start": int(chars[starts[a]] - base), "end": int(chars[ends[b - 1]] - base)})
+                hits += hit
+                spans += span
+                items += map(sorted, owners)
             stretch = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -145,17 +198,6 @@ def _search(phrases: Phrases):
     return run
 
 
-def _union(one: str, two: str):
-    """Union of two sorted arrays of stretches, as sorted stretches that do not overlap."""
-    both = f"array_sort(concat({one}, {two}))"
-    return F.expr(
-        f"aggregate({both}, cast(array() as {SPANS}), (done, x) -> "
-        "if(size(done) > 0 and x.start < element_at(done, -1).end, "
-        "concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, "
-        "'end', greatest(element_at(done, -1).end, x.end)))), concat(done, array(x))))"
-    )
-
-
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents' ``doc_id`` and ``text`` with what they share with the benchmark.
 
@@ -163,31 +205,21 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     occurrence), ``spans`` (the same as code point offsets, ready to be
     removed) and ``items`` (ids, as sorted strings, of the items with an
     occurrence).  A phrase is ``window`` consecutive words of an item, or all
-    words of a shorter one.  Null and empty texts have no words.  Items beyond
-    ``PASS_BYTES`` of text are looked for in further passes within the same
-    tasks, so neither the driver nor a task holds more than that at once.
+    words of a shorter one.  Null and empty texts have no words; items with a
+    null id or text are left out.  No benchmark text passes through the driver,
+    and a task holds the phrases of about ``PHRASE_BYTES`` of it at once.
     """
     docs = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string").alias("text"))
     items = items.where("item is not null and text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = 1 + int(size) // PASS_BYTES
-    schema = f"n_words long, hits {SPANS}, spans {SPANS}, items array<string>"
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(1 + int(size) // PHRASE_BYTES))
+    write = _write_phrases(new_folder(documents.sparkSession, "phrases"), window)
+    written = stored(items.groupBy(block.alias("block")).applyInArrow(write, "path string"), "phrase-list")
+    paths = sorted(row.path for row in written.collect())
     given = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    out = None
-    for k in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k).collect()
-        scan = _search(Phrases([tuple(r) for r in rows], window))
-        if out is None:
-            out = docs.mapInArrow(scan, f"{given}, {schema}")
-            continue
-        earlier = out.withColumnsRenamed({"n_words": "n", "hits": "h", "spans": "s", "items": "i"})
-        kept = f"{given}, n long, h {SPANS}, s {SPANS}, i array<string>"
-        out = earlier.mapInArrow(scan, f"{kept}, {schema}").select(
-            "doc_id", "text", "n_words", _union("h", "hits").alias("hits"), _union("s", "spans").alias("spans"),
-            F.array_sort(F.array_union("i", "items")).alias("items"),
-        )
-    return out
+    schema = f"{given}, n_words long, hits {SPANS}, spans {SPANS}, items array<string>"
+    return docs.mapInArrow(_search(paths, window), schema)
 
 
 def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

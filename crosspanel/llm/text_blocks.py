@@ -116,14 +116,6 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         at, left = at[more] + 8, left[more] - 8
 
 
-def hash_words(words: list[str]) -> np.ndarray:
-    """The same hashes for words given as strings."""
-    raw = [w.encode("utf-8") for w in words]
-    ends = np.cumsum([len(w) for w in raw], dtype=np.int64)
-    data = np.frombuffer(b"".join(raw), dtype=np.uint8)
-    return word_hashes(data, ends - np.array([len(w) for w in raw], dtype=np.int64), ends)
-
-
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of ``width`` words.
 

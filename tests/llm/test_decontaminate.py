@@ -53,8 +53,8 @@ def test_hits_equal_brute_force(spark, monkeypatch):
     frame = spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 as items", "2 as spans")
     bench = spark.createDataFrame(items, "item_id long, text string")
     expected = sorted(brute_force(docs, [i for i in items if i[0] is not None], 4))
-    for bound in (decontaminate.PASS_BYTES, 60):
-        monkeypatch.setattr(decontaminate, "PASS_BYTES", bound)
+    for bound in (decontaminate.PHRASE_BYTES, 60):
+        monkeypatch.setattr(decontaminate, "PHRASE_BYTES", bound)
         rows = find_benchmark_passages(frame, bench, 4).collect()
         got = sorted((r.doc_id, r.n_words, sum(h.end - h.start for h in r.hits), r["items"]) for r in rows)
         assert got == expected
@@ -72,6 +72,13 @@ def test_removal_keeps_the_rest(spark):
     assert remove_benchmark_passages(docs.limit(0), bench).collect() == []
 
 
+def test_items_without_words(spark):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "..."), (2, "")], "item_id long, text string")
+    row = find_benchmark_passages(docs, bench).first()
+    assert (row.n_words, row.hits, row.spans, row["items"]) == (2, [], [], [])
+
+
 def test_index_finds_all_positions():
     rnd = np.random.RandomState(1)
     text = np.append(rnd.randint(0, 4, 3000), 0)
