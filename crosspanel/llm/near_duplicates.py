@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel.llm.components import connected_components
-from crosspanel.llm.tables import stored
+from crosspanel.llm.tables import join_groups, stored
 from crosspanel.llm.text_blocks import LOWER, byte_set, mix, shingles, split_words, text_blocks, word_hashes
 
 NOT_SPACE = ~byte_set((0x20, 0x20), (0x09, 0x0D))
@@ -242,9 +242,10 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     signed = stored(docs.mapInArrow(_sign(width, band_rows(similarity), seed), schema), "signatures")
 
     same = ["n_shingles", "digest_a", "digest_b"]
-    classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    member = stored(signed.select("doc_id", *same).join(classes, same, "left"), "classes")
-    heads = member.where("doc_id = first_id").select("doc_id").distinct()
+    # Texts without words make a group too, which may be large, but have no first document to be linked with.
+    first = F.min(F.when(F.col("n_shingles") > 0, F.col("doc_id")))
+    classes = stored(signed.groupBy(*same).agg(first.alias("first_id"), F.count("*").alias("copies")), "classes")
+    heads = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"))
 
     banded = signed.join(heads, "doc_id", "left_semi").select(F.col("doc_id").alias("doc"), F.explode("bands").alias("band"))
     bands = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
@@ -264,8 +265,9 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     pairs = _pairs_by_rare_shingles(texts, _still_apart(shared, links), width, percent)
     links = links.unionByName(_links(texts, pairs, width, percent))
 
-    label = connected_components(links.toDF("a", "b"))
-    component = F.coalesce("component", "first_id", "doc_id")
-    return member.join(label.withColumnRenamed("id", "first_id"), "first_id", "left").select(
+    label = connected_components(links.toDF("a", "b")).withColumnRenamed("id", "first_id")
+    classes = classes.join(label, "first_id", "left").select(*same, "copies", F.coalesce("component", "first_id").alias("component"))
+    component = F.coalesce("component", "doc_id")
+    return join_groups(signed.select("doc_id", *same), stored(classes, "components"), same, "copies").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crosspanel.sources.store import shared_dir
 
@@ -20,3 +21,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A group counts as large from this share of all rows, so there are at most as many large groups.
+LARGE_SHARE = 1000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Left join of rows with what is known of their groups, large groups included.
+
+    ``groups`` has one row per group, with its number of rows in ``count``.
+    Rows of large groups stay where they are and meet a broadcast table of at
+    most ``LARGE_SHARE`` groups; only the others are shuffled by their keys.
+    Rows with a null key belong to no group.
+    """
+    total = groups.agg(F.sum(count)).first()[0] or 0
+    large = F.col(count) * LARGE_SHARE > total
+    value = [c for c in groups.columns if c not in keys and c != count]
+    inside = groups.where(large).select(*keys, F.struct(*value).alias("_large"))
+    met = rows.join(F.broadcast(inside), keys, "left")
+    at_once = met.where("_large is not null").select(*rows.columns, *(F.col("_large")[c].alias(c) for c in value))
+    others = met.where("_large is null").select(*rows.columns)
+    return at_once.unionByName(others.join(groups.where(~large).select(*keys, *value), keys, "left").select(*at_once.columns))
