@@ -28,7 +28,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosspanel.llm.tables import new_folder, stored
+from crosspanel.llm.tables import join_groups, new_folder, stored
 
 #: Size at which a writer begins the next archive, and bytes of records read at once.
 ARCHIVE_BYTES, RANGE_BYTES = 32 << 20, 8 << 20
@@ -111,9 +111,11 @@ def write_archives(pages: DataFrame, revisit_bytes: int = 0, date: str = "2020-0
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     rows = rows.withColumn("same", F.concat(F.sha1("payload"), F.lit("-"), F.octet_length("payload").cast("string")))
-    full = rows.where(F.octet_length("payload") >= revisit_bytes).groupBy("same").agg(F.max("page_id").alias("full_id"))
-    refers = F.when(F.col("full_id") != F.col("page_id"), F.col("full_id"))
-    rows = rows.join(full, "same", "left").select("page_id", "url", "payload", refers.alias("refers_to"))
+    # Payloads stay out of the search for equal ones and follow by page, so a common payload burdens no task.
+    small = rows.where(F.octet_length("payload") >= revisit_bytes).select("page_id", "same")
+    full = stored(small.groupBy("same").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")), "payloads")
+    refers = join_groups(small, full, ["same"], "copies").where("refers_to <> page_id").distinct()
+    rows = rows.join(refers, ["page_id", "same"], "left").select("page_id", "url", "payload", "refers_to")
     return stored(rows.mapInArrow(_write(new_folder(pages.sparkSession, "archives"), date), "path string"), "archive-list")
 
 
