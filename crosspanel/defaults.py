@@ -48,6 +48,13 @@ FAMILIES = (
     "Use of Financial Services",
 )
 
+# Groups of adults that are compared, by the phrases that name them in the indicators.
+COMPARISONS = {
+    "gender": (", men", ", women"),
+    "income": (", richest 60% by income", ", poorest 40% by income"),
+    "age": (", ages 25+", ", ages 15-24"),
+}
+
 # Families whose imputed feature is logged again in the log-column table.
 LOG_FAMILIES = ("Geographical Outreach", "Use of Financial Services")
 

@@ -29,12 +29,13 @@ def representative_values(cross_section: DataFrame, representatives: DataFrame,
 
 def impute_mean(
     cross_section: DataFrame, representatives: DataFrame, families: Sequence[str] = defaults.FAMILIES,
-    by: Sequence[str] = (), learn_from: Column | None = None,
+    by: Sequence[str] = (), learn_from: Column | None = None, means_of: DataFrame | None = None,
 ) -> DataFrame:
     """``(*by, country_name, family, raw, imputed)`` for every cross-section name and family.
 
     A missing value takes the mean of the representative's non-null values
-    over all cross-section names, or over those that meet ``learn_from``.
+    over all cross-section names, or over those that meet ``learn_from``, or
+    over the names of another cross-section ``means_of``.
     With ``by`` (such as the year) each group has its own means.  The grid of
     names × families is generated with ``explode`` over the family list, and
     the per-family means (one row per family) are broadcast; there is no cross
@@ -43,7 +44,8 @@ def impute_mean(
     names = cross_section.select(*by, "country_name").distinct()
     grid = names.withColumn("family", F.explode(F.array(*[F.lit(f) for f in families])))
     vals = representative_values(cross_section, representatives, by)
-    known = vals if learn_from is None else vals.where(learn_from)
+    known = vals if means_of is None else representative_values(means_of, representatives, by)
+    known = known if learn_from is None else known.where(learn_from)
     means = F.broadcast(known.groupBy(*by, "family").agg(F.avg("value").alias("_mean")))
     out = grid.join(vals, [*by, "country_name", "family"], "left").join(means, [*by, "family"], "left")
     return out.select(

@@ -98,6 +98,18 @@ def fit_ols(r: np.ndarray, names: Sequence[str], exprs: Sequence[Column]) -> Lin
     return LinearFit(list(names), beta[1:], float(beta[0]), list(exprs))
 
 
+def fit_smallest(r: np.ndarray, names: Sequence[str], exprs: Sequence[Column]) -> LinearFit:
+    """Least squares with the smallest coefficients that fit equally well; the intercept may have any size.
+
+    ``r`` is the factor of ``[1 | X | y]``; without its first row and column it
+    is that of the centred columns.
+    """
+    r = np.linalg.qr(r, mode="r")
+    coef = np.linalg.lstsq(r[1:, 1:-1], r[1:, -1], rcond=1e-10)[0] if len(r) > 1 else np.zeros(len(names))
+    means = r[0, 1:] / r[0, 0]
+    return LinearFit(list(names), coef, float(means[-1] - means[:-1] @ coef), list(exprs))
+
+
 def fit_polynomial(r: np.ndarray, names: Sequence[str], exprs: Sequence[Column]) -> LinearFit:
     """Least squares on the expanded terms (the first term is the constant '1')."""
     beta = lstsq_min_norm(r)

@@ -151,6 +151,31 @@ class Analysis:
 
     # -- features --------------------------------------------------------------
 
+    def missing_target_estimates(self) -> DataFrame:
+        """``(country_name, filled_features, estimated_gdp_per_capita)`` of names that lack only a target.
+
+        Their features are made with the representatives and means of the
+        cross-section, on whose complete rows the model is fitted.
+        """
+        t, cols = self.tables, self.feature_columns()
+        sd = self.sdmx_panel(self.year, self.year)
+        rows = cs_plan.rows_without_target(
+            self.survey_panel(), sd, t.economies, t.indicator_values, self.year, self.target_indicator
+        )
+        reps, families = self.representatives(), list(self.families)
+        imputed = features.impute_mean(rows, reps, families, means_of=self.cross_section())
+        filled = imputed.groupBy("country_name").agg(
+            F.count_if(F.col("raw").isNull() & F.col("imputed").isNotNull()).cast("int").alias("filled_features")
+        )
+        wide = features.log_levels(imputed, reps).groupBy("country_name").pivot("family", families).agg(F.first("feature"))
+        wide = wide.select("country_name", *[F.col(f"`{f}`").alias(c) for f, c in zip(families, cols)])
+        x = [F.col(c) for c in cols]
+        factor = models.qr_factors(self.model_rows(), [F.lit(1.0), *x, F.col(defaults.LABEL_COLUMN)]).get(0)
+        estimate = F.lit(None).cast("double") if factor is None else F.exp(models.fit_smallest(factor, cols, x).predict())
+        return filled.join(wide, "country_name", "left").select(
+            "country_name", "filled_features", estimate.alias("estimated_gdp_per_capita")
+        )
+
     def representatives(self) -> DataFrame:
         """Per family, the member with the highest median in the cross-section."""
         return self._stage(

@@ -90,6 +90,22 @@ def clean_cross_section(
     return waves.drop("year")
 
 
+def rows_without_target(
+    survey_panel: DataFrame,
+    sdmx_panel: DataFrame,
+    economies: DataFrame,
+    indicator_values: DataFrame,
+    year: int = defaults.ANALYSIS_YEAR,
+    target_indicator: str = defaults.TARGET_INDICATOR,
+) -> DataFrame:
+    """``(country_name, indicator_name, value)`` of names that only a missing target keeps out of the cross-section."""
+    survey = survey_rows(survey_panel, economies, [year]).drop("year")
+    sdmx = sdmx_rows(sdmx_panel, economies, [year]).drop("year")
+    names = survey.select("country_name").distinct().join(sdmx.select("country_name").distinct(), "country_name")
+    names = names.join(target_rows(indicator_values, [year], target_indicator), "country_name", "left_anti")
+    return survey.unionByName(sdmx).join(names, "country_name", "left_semi")
+
+
 def cross_section_losses(
     survey_records: DataFrame,
     survey_panel: DataFrame,

@@ -555,6 +555,18 @@ def income_group_trends(spark: SparkSession, source_dir: str,
     return history.income_group_trends(_analysis(spark, source_dir).latest_values(), listed, t.economies)
 
 
+def inclusion_gaps(spark: SparkSession, source_dir: str, dataset_name: str = defaults.SURVEY_DATASET) -> DataFrame:
+    """Gaps in inclusion between men and women, rich and poor, older and younger adults, wave by wave."""
+    t = _tables(spark, source_dir)
+    listed = survey.survey_indicator_list(t.data_sources, t.indicator_catalog, dataset_name)
+    return history.inclusion_gaps(survey.latest_values(t.indicator_values), listed, t.economies)
+
+
+def missing_target_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """GDP per person estimated for the economies that the cross-section drops only because they report none."""
+    return _analysis(spark, source_dir).missing_target_estimates()
+
+
 def target_correlations(spark: SparkSession, source_dir: str, years=defaults.SURVEY_YEARS) -> DataFrame:
     """How closely every indicator goes with GDP per person in each survey wave."""
     return history.target_correlations(wave_cross_sections(spark, source_dir, years))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosspanel import defaults
-from crosspanel.operators import features, history
+from crosspanel.operators import features, history, models
 from crosspanel.plans import cross_section, jobs
+from crosspanel.plans.analysis import Analysis
 
 CURRENT = "indicator_id string, country_id string, date string, value double"
 ECONOMIES = "id string, iso2code string, name string, capitalcity string, incomelevel_value string, region_value string"
@@ -112,3 +113,47 @@ def test_within_effects_equal_dummy_regression(spark):
     x = np.column_stack([np.array(constants, float), [r[2:4] for r in rows]])
     a, b = np.linalg.lstsq(x, np.array([r[5] for r in rows]), rcond=None)[0][-2:]
     assert got == pytest.approx([a, b / 2, b / 2], abs=1e-8)
+
+
+def test_gaps_and_their_changes(spark):
+    listed = [("m", "Saved, men (% age 15+)"), ("w", "Saved, women (% age 15+)"), ("w2", "Saved, women (% age 15+)"), ("n", "Savers, men"), ("x", "Saved, men, rural (%)")]
+    current = [("m", "NA", "2011", 5.0), ("w", "NA", "2011", 2.0), ("w2", "NA", "2011", 3.0), ("m", "NA", "2014", 5.0)]
+    current += [("m", "NA", "2017", 1.0), ("w", "NA", "2017", 2.5), ("m", "C", "2011", 1.0), ("w", "C", "2011", 1.0), ("n", "NA", "2011", 1.0), ("x", "NA", "2014", 1.0)]
+    got = history.inclusion_gaps(spark.createDataFrame(current, CURRENT), spark.createDataFrame(listed, "id string, name string"), economies(spark))
+    assert {tuple(r) for r in got.collect()} == {
+        ("AAA", 2011, "gender", "Saved (% age 15+)", 2.0, None, None),
+        ("AAA", 2017, "gender", "Saved (% age 15+)", -1.5, 2011, -3.5),
+    }
+
+
+def test_estimates_follow_the_model_of_the_cross_section(spark, sf001):
+    got = {r.country_name: r for r in jobs.missing_target_estimates(spark, sf001).collect()}
+    losses = jobs.cross_section_losses(spark, sf001).where("in_survey and in_sdmx and not has_target")
+    assert got.keys() == {r.name for r in losses.collect()} and got
+
+    a = Analysis.stored(spark, sf001)
+    reps = {r.family: r.indicator_name for r in a.representatives().collect()}
+    means = a.imputed().where("raw is not null").groupBy("family").agg(F.avg("raw")).collect()
+    means = {r[0]: r[1] for r in means}
+    t = a.tables
+    rows = cross_section.rows_without_target(a.survey_panel(), a.sdmx_panel(2017, 2017), t.economies, t.indicator_values)
+    values = {(r.country_name, r.indicator_name): r.value for r in rows.where("value is not null").collect()}
+    train = a.model_rows().toPandas()
+    x = train[a.feature_columns()].to_numpy(float)
+    y = train[defaults.LABEL_COLUMN].to_numpy(float)
+    coef = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)[0]
+    for name, row in got.items():
+        raw = [values.get((name, reps[f])) for f in a.families]
+        assert row.filled_features == sum(v is None for v in raw)
+        full = [means[f] if v is None else v for f, v in zip(a.families, raw)]
+        own = np.array([v if "%" in reps[f] else np.log(v) for f, v in zip(a.families, full)])
+        assert row.estimated_gdp_per_capita == pytest.approx(np.exp(y.mean() + (own - x.mean(axis=0)) @ coef), rel=1e-6)
+
+
+def test_smallest_of_equal_fits():
+    x = np.array([[1.0, 1.0], [2.0, 2.0], [4.0, 4.0]])
+    factor = np.linalg.qr(np.column_stack([np.ones(3), x, 10 + 2 * x[:, 0]]), mode="r")
+    fit = models.fit_smallest(factor, ["a", "b"], [])
+    assert fit.coef == pytest.approx([1, 1]) and fit.intercept == pytest.approx(10)
+    single = models.fit_smallest(np.array([[1.0, 3.0, 3.0, 7.0]]), ["a", "b"], [])
+    assert list(single.coef) == [0, 0] and single.intercept == 7
