@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,13 +41,18 @@ def closest_names(names: DataFrame, listed: DataFrame, max_distance: int = 2) ->
     length for two edits.
     """
     form = reduced_name("name").alias("form")
-    names, listed = names.distinct().select("name", form), listed.distinct().select("name", form).where("form <> ''")
-    index = listed.select(F.col("name").alias("listed_name"), F.col("form").alias("listed_form"), F.explode(shortened(F.col("form"), max_distance)).alias("key"))
-    asked = names.where("form <> ''").select("name", "form", F.explode(shortened(F.col("form"), max_distance)).alias("key"))
-    near = asked.join(index, "key").select("name", "listed_name", F.levenshtein("form", "listed_form").alias("distance"))
-    near = near.where(F.col("distance") <= max_distance).distinct()
-    closest = near.groupBy("name").agg(F.min("distance").alias("distance"))
-    return names.select("name").join(near.join(closest, ["name", "distance"]), "name", "left").select("name", "listed_name", "distance")
+    keys = F.when(F.col("form") != "", shortened(F.col("form"), max_distance))
+    asked = names.distinct().select("name", form).select("name", F.explode_outer(keys).alias("key"))
+    # A fixed number of partitions: few bytes of names are much work.
+    spread = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = listed.repartition(spread, "name").distinct().select("name", form).select(F.col("name").alias("listed_name"), F.explode(keys).alias("key"))
+    # The index is many times as large as the list, by whose size Spark would decide to broadcast it.
+    pairs = asked.join(index.hint("merge"), "key", "left").select("name", "listed_name").distinct()
+    near = pairs.withColumn("distance", F.levenshtein(reduced_name("name"), reduced_name("listed_name")))
+    found = F.col("distance") <= max_distance
+    near = near.select("name", F.when(found, F.col("listed_name")).alias("listed_name"), F.when(found, F.col("distance")).alias("distance"))
+    closest = Window.partitionBy("name").orderBy(F.asc_nulls_last("distance"))
+    return near.distinct().withColumn("_rank", F.rank().over(closest)).where("_rank = 1").drop("_rank")
 
 
 def misspelt_economies(indicator_values: DataFrame, economies: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -45,6 +45,12 @@ def test_closest_names_equal_brute_force(spark):
     assert got == want and sum(r[2] == 1 for r in got) > 5
 
 
+def test_index_of_shortened_names_is_not_broadcast(spark):
+    names = spark.range(3).selectExpr("string(id) as name")
+    plan = closest_names(names, names)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def wkb(*rings, order: str = "<") -> bytes:
     """A polygon with the given rings."""
     out = struct.pack(order + "BII", order == "<", 3, len(rings))
