@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crosspanel.operators import history
 from crosspanel.sources import survey
 
 RECORDS = (
@@ -15,6 +16,7 @@ RECORDS = (
 @pytest.mark.parametrize("step", [
     survey.latest_values,
     survey.current_records,
+    history.value_revisions,
 ])
 def test_tasks_that_read_value_records_hold_none(spark, step):
     # The catalogue and the country list are grouped too; only the side of the records counts.
