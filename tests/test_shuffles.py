@@ -24,3 +24,11 @@ def test_tasks_that_read_value_records_hold_none(spark, step):
     assert "RepartitionByExpression [indicator_id" in plan
     below = plan.partition("RepartitionByExpression [indicator_id")[2]
     assert "Aggregate [indicator_id" not in below and "Window" not in below
+
+
+def test_latest_available_values_are_dealt_out_before_they_are_compared(spark):
+    current = spark.createDataFrame([], "indicator_id string, country_id string, date string, value double")
+    observed = spark.createDataFrame([], "freq string, ref_area string, indicator string, time_period string, value double")
+    listed = spark.createDataFrame([], "id string, iso2code string")
+    plan = history.latest_available_values(current, observed, listed)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.partition("REPARTITION_BY_COL")[2]
