@@ -26,6 +26,12 @@ def test_tasks_that_read_value_records_hold_none(spark, step):
     assert "Aggregate [indicator_id" not in below and "Window" not in below
 
 
+def test_landing_differences_shuffle_the_records_once(spark):
+    plan = history.landing_differences(spark.createDataFrame([], RECORDS))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(indicator_id") == 1
+    assert plan.count("Exchange hashpartitioning(landing_day") == 1  # the list of landing days
+
+
 def test_latest_available_values_are_dealt_out_before_they_are_compared(spark):
     current = spark.createDataFrame([], "indicator_id string, country_id string, date string, value double")
     observed = spark.createDataFrame([], "freq string, ref_area string, indicator string, time_period string, value double")
