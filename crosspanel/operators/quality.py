@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosspanel.functions import is_decimal_text
 from crosspanel.sources.sdmx import SERIES_KEY
+from crosspanel.sources.survey import by_value_key
 
 VALUE_CHECKS = (
     "null_value",
@@ -26,32 +27,25 @@ def validate_value_records(
 ) -> DataFrame:
     """``(check, n)``: rows failing each landing check; always all seven checks.
 
-    One pass: identical rows are grouped first (map-side combined, so a
-    large group of copies collapses inside each task), and every check is
-    then counted on the distinct rows weighted by their copies.  The
-    catalogue and the country list (aggregated to one row per code) join the
-    distinct rows, not the landed ones.
+    Records are shuffled once, by their key, and sorted there, so that copies
+    stand together and no task keeps a table of all its records.
     """
-    rows = indicator_values.groupBy(*indicator_values.columns).agg(F.count("*").alias("_copies"))
+    copies = Window.partitionBy(*indicator_values.columns).orderBy(indicator_values.columns[0])
+    rows = by_value_key(indicator_values).withColumn("_copy", F.row_number().over(copies))
     ids = indicator_catalog.select(F.col("id").alias("_iid")).distinct().withColumn("_known_ind", F.lit(True))
     codes = economies.groupBy(F.col("iso2code").alias("_code")).agg(F.collect_set("name").alias("_names"))
     rec = rows.join(ids, rows.indicator_id == ids._iid, "left")
     rec = rec.join(codes, rec.country_id == codes._code, "left")
     v = F.col("value")
     known_econ = F.col("_code").isNotNull()
-    copies = F.col("_copies")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
-
     counts = rec.agg(
-        weighted(v.isNull()).alias("null_value"),
-        weighted(F.isnan(v)).alias("nan_value"),
-        weighted(v <= 0).alias("non_positive"),
-        weighted(F.col("_known_ind").isNull()).alias("unknown_indicator"),
-        weighted(~known_econ).alias("unknown_economy"),
-        weighted(known_econ & ~F.array_contains(F.col("_names"), F.col("country_value"))).alias("name_mismatch"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("repeated_row"),
+        F.count_if(v.isNull()).alias("null_value"),
+        F.count_if(F.isnan(v)).alias("nan_value"),
+        F.count_if(v <= 0).alias("non_positive"),
+        F.count_if(F.col("_known_ind").isNull()).alias("unknown_indicator"),
+        F.count_if(~known_econ).alias("unknown_economy"),
+        F.count_if(known_econ & ~F.array_contains(F.col("_names"), F.col("country_value"))).alias("name_mismatch"),
+        F.count_if(F.col("_copy") > 1).alias("repeated_row"),
     )
     return counts.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("check"), F.col(c).alias("n")) for c in VALUE_CHECKS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from crosspanel.operators import history
+from crosspanel.operators import history, quality
 from crosspanel.sources import survey
 
 RECORDS = (
@@ -17,6 +17,9 @@ RECORDS = (
     survey.latest_values,
     survey.current_records,
     history.value_revisions,
+    lambda rows: quality.validate_value_records(
+        rows, rows.sparkSession.createDataFrame([], "id string"), rows.sparkSession.createDataFrame([], "iso2code string, name string")
+    ),
 ])
 def test_tasks_that_read_value_records_hold_none(spark, step):
     # The catalogue and the country list are grouped too; only the side of the records counts.
