@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from crosspanel.sources.sdmx import SERIES_KEY
 from crosspanel.sources.store import BatchTable
-from crosspanel.sources.survey import VALUE_KEY, latest_values
+from crosspanel.sources.survey import VALUE_KEY, by_value_key, latest_values
 
 CURRENT_COLUMNS = [*VALUE_KEY, "country_name", "value", "retrieved_at"]
 
 
 def latest_current(rows: DataFrame) -> DataFrame:
     """The latest record of each key over the rows of several batches."""
-    best = rows.groupBy(*VALUE_KEY).agg(F.max(F.struct("retrieved_at", "country_name", "value")).alias("r"))
+    best = by_value_key(rows).groupBy(*VALUE_KEY).agg(F.max(F.struct("retrieved_at", "country_name", "value")).alias("r"))
     return best.select(*VALUE_KEY, "r.country_name", "r.value", "r.retrieved_at")
 
 
@@ -50,5 +50,5 @@ def latest_landing_rows(rows: DataFrame) -> DataFrame:
     A landing without observations is kept too: it replaces an earlier one.
     """
     landing = F.struct("retrieved_at", "request_id", "obs_time_period", "obs_value")
-    best = rows.groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
+    best = rows.repartition(*SERIES_KEY).groupBy(*SERIES_KEY).agg(F.max(landing).alias("l"))
     return best.select(*SERIES_KEY, "l.request_id", "l.retrieved_at", "l.obs_time_period", "l.obs_value")
