@@ -10,7 +10,7 @@ full shingle sets.
 Only components are asked for, so each group of copies is joined through few
 pairs.  Documents with equal sets become one class by aggregation.  Every class
 is compared with the smallest one it shares a band with, then classes still
-apart with a few others of their band, which joins up dense groups.  What is
+apart with one drawn from each of their bands, which joins up dense groups.  What is
 apart after that is compared wherever the rarest shingles leave a link possible.
 """
 
@@ -34,8 +34,6 @@ COORDINATES = 252
 CIRCLE = 1 << 20
 #: Members of a group that are compared with its centre in one task.
 GROUP_PART = 2000
-#: Classes of a band that the second comparison takes as centres.
-CENTRES = 16
 #: Four bits of every coordinate, sixteen coordinates to a column.
 BITS = [f"bits_{k}" for k in range(16)]
 FOURTHS = 0x1111111111111111
@@ -180,11 +178,14 @@ def _still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _pairs_with_some(apart: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs of each member with a few others of its band."""
-    order = Window.partitionBy("band").orderBy(F.xxhash64("centre"), "centre")
-    centres = apart.toDF("band", "centre", "centre_bits", "other").withColumn("place", F.row_number().over(order))
-    pairs = apart.join(centres.where(F.col("place") <= CENTRES), "band")
-    pairs = pairs.where((F.col("label") != F.col("other")) & _near(similarity, "bits", "centre_bits"))
+    """Likely pairs of each member with one other of its band.
+
+    Every band draws its centre anew, so a member of many bands meets many
+    centres, while the pairs are never more than the members.
+    """
+    drawn = F.min_by(F.struct("doc", "bits", "label"), F.xxhash64("band", "doc"))
+    centres = apart.groupBy("band").agg(drawn.alias("c")).select("band", "c.*").toDF("band", "centre", "centre_bits", "other")
+    pairs = apart.join(centres, "band").where((F.col("label") != F.col("other")) & _near(similarity, "bits", "centre_bits"))
     return stored(pairs.select("doc", "centre").distinct(), "candidates")
 
 

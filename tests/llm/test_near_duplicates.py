@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosspanel.llm.components import connected_components
-from crosspanel.llm.near_duplicates import band_rows, near_duplicate_components
+from crosspanel.llm.near_duplicates import BITS, _pairs_with_some, band_rows, near_duplicate_components
 
 
 def brute_force(rows, width, percent):
@@ -64,3 +65,9 @@ def test_chain_has_one_component(spark):
 
 def test_band_rows_keep_misses_rare():
     assert band_rows(0.85) == 7 and band_rows(0.8) == 6
+
+
+def test_dense_band_gives_no_more_pairs_than_members(spark):
+    bits = F.struct(*[F.lit(0).cast("long").alias(b) for b in BITS])
+    apart = spark.range(200).select(F.lit(5).alias("band"), F.col("id").alias("doc"), bits.alias("bits"), F.col("id").alias("label"))
+    assert _pairs_with_some(apart, 0.8).count() == 199
