@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 POLYGON, MULTIPOLYGON = 3, 6
 
+#: Pairs of segments that a task compares at a time.
+COMPARISONS = 1 << 20
+
 
 def polygons(wkb: bytes | None) -> list[list[np.ndarray]] | None:
     """The rings of each polygon as arrays of points, or None for anything but sound polygons.
@@ -53,6 +56,11 @@ def polygons(wkb: bytes | None) -> list[list[np.ndarray]] | None:
         return None
 
 
+def _both(held: np.ndarray) -> np.ndarray:
+    """Whether something holds for both coordinates."""
+    return held[..., 0] & held[..., 1]
+
+
 def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """1, 0 or -1 as the way from a over b to c turns left, goes straight or turns right; exact."""
     a, b, c = np.broadcast_arrays(a, b, c)
@@ -61,8 +69,11 @@ def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
         right = (b[..., 1] - a[..., 1]) * (c[..., 0] - a[..., 0])
         clear = np.abs(left - right) > 1e-15 * (np.abs(left) + np.abs(right)) + 1e-300
         out = np.where(clear, np.sign(left - right), 0).astype(np.int8)
+        # Straight for sure: c is b, or both terms have a factor of zero (c is a, or all lie on an axis).
+        same = a == b, a == c, b == c
+        straight = _both(same[2]) | ((same[0][..., 0] | same[1][..., 1]) & (same[0][..., 1] | same[1][..., 0]))
     # The rounding error is below four units in the last place of the terms (or of the smallest numbers).
-    for at in np.argwhere(~clear):
+    for at in np.argwhere(~clear & ~straight):
         (ax, ay), (bx, by), (cx, cy) = ([Fraction(float(v)) for v in p[tuple(at)]] for p in (a, b, c))
         exact = (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
         out[tuple(at)] = (exact > 0) - (exact < 0)
@@ -110,6 +121,74 @@ def touch(one: list[list[np.ndarray]], two: list[list[np.ndarray]]) -> bool:
     return rings_in(one, two) or rings_in(two, one)
 
 
+def _all(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For ranges that begin at ``first``: each range's number and each place in it, range by range."""
+    owner = np.repeat(np.arange(len(count)), count)
+    return owner, np.arange(len(owner)) + (first - np.cumsum(count) + count)[owner]
+
+
+def touch_many(shapes: list[list[list[np.ndarray]]], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """``touch`` for many pairs at once, given by their places in ``shapes``.
+
+    Pairs are worked through in groups that bound the comparisons held at a
+    time; pairs of very detailed shapes are compared by themselves.
+    """
+    found, segments = np.zeros(len(one), bool), [_segments(s) for s in shapes]
+    size = np.array([len(s) for s in segments])
+    work = size[one] * size[two]
+    for k in np.flatnonzero(work > COMPARISONS):
+        found[k] = touch(shapes[one[k]], shapes[two[k]])
+    small = np.flatnonzero(work <= COMPARISONS)
+    if not len(small):
+        return found
+
+    line, first = np.concatenate(segments), np.cumsum(size) - size
+    low, high = np.minimum(line[:, 0], line[:, 1]), np.maximum(line[:, 0], line[:, 1])
+    west_south, east_north = np.minimum.reduceat(low, first), np.maximum.reduceat(high, first)
+    rings = np.array([sum(map(len, s)) for s in shapes])
+    corner, first_ring = np.array([ring[0] for s in shapes for polygon in s for ring in polygon]), np.cumsum(rings) - rings
+    polygon_of = np.repeat(np.arange(sum(map(len, shapes))), [sum(len(r) - 1 for r in polygon) for s in shapes for polygon in s])
+
+    def near(a, b):
+        """The segments of each ``a`` that meet the box of its ``b``, and where each pair's begin."""
+        pair, at = _all(first[a], size[a])
+        at_b = b[pair]
+        keep = _both((low[at] <= east_north[at_b]) & (high[at] >= west_south[at_b]))
+        count = np.bincount(pair[keep], minlength=len(a))
+        return at[keep], np.cumsum(count) - count, count
+
+    def cross(a, b):
+        (of_a, from_a, n_a), (of_b, from_b, n_b) = near(a, b), near(b, a)
+        pair, k = _all(np.zeros(len(a), int), n_a * n_b)
+        i, j = of_a[from_a[pair] + k // n_b[pair]], of_b[from_b[pair] + k % n_b[pair]]
+        meet = _both((low[i] <= high[j]) & (high[i] >= low[j]))
+        pair, (p, q), (r, s) = pair[meet], line[i[meet]].swapaxes(0, 1), line[j[meet]].swapaxes(0, 1)
+        out = np.zeros(len(a), bool)
+        out[pair[(turn(p, q, r) * turn(p, q, s) <= 0) & (turn(r, s, p) * turn(r, s, q) <= 0)]] = True
+        return out
+
+    def ring_in(a, b):
+        """Whether a ring of ``a`` begins inside an odd number of the rings of a polygon of ``b``."""
+        pair, ring = _all(first_ring[a], rings[a])
+        point, at = _all(first[b[pair]], size[b[pair]])
+        up = line[at, 0, 1] <= corner[ring[point], 1]
+        spans = up != (line[at, 1, 1] <= corner[ring[point], 1])
+        point, at, up = point[spans], at[spans], up[spans]
+        left = turn(line[at, 0], line[at, 1], corner[ring[point]]) == np.where(up, 1, -1)
+        (point, _), count = np.unique(np.stack([point[left], polygon_of[at[left]]]), axis=1, return_counts=True)
+        out = np.zeros(len(a), bool)
+        out[pair[point[count % 2 == 1]]] = True
+        return out
+
+    groups = np.cumsum(work[small]) // COMPARISONS
+    for group in np.split(small, np.flatnonzero(np.diff(groups)) + 1):
+        found[group] = cross(one[group], two[group])
+        apart = group[~found[group]]
+        # Rings that never meet lie wholly inside or outside of each other.
+        found[apart] = ring_in(one[apart], two[apart]) | ring_in(two[apart], one[apart])
+    return found
+
+
 def _boxes(batches):
     """Task function: the bounding box of each sound shape; others are left out."""
     for batch in batches:
@@ -126,10 +205,13 @@ def _boxes(batches):
 
 
 def _compare(batches):
-    """Task function: the pairs whose shapes touch."""
+    """Task function: the pairs whose shapes touch.  A shape is read once for all its pairs of a batch."""
     for batch in batches:
-        wkb = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-        yield batch.filter(pa.array([touch(polygons(a), polygons(b)) for a, b in wkb], pa.bool_())).select([0, 1])
+        wkb = pa.chunked_array([batch.column(2), batch.column(3)]).combine_chunks().dictionary_encode()
+        places = wkb.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        shapes = [polygons(g) for g in wkb.dictionary.to_pylist()]
+        touching = touch_many(shapes, places[:len(batch)], places[len(batch):])
+        yield batch.filter(pa.array(touching, pa.bool_())).select([0, 1])
 
 
 def touching_shapes(shapes: DataFrame) -> DataFrame:
@@ -141,7 +223,9 @@ def touching_shapes(shapes: DataFrame) -> DataFrame:
 
     The side of a shape's cells is the power of two that fits its box, so it
     lies in few cells.  It is looked up in the coarser grids too, up to that of
-    the largest shape, where smaller and larger ones meet.
+    the largest shape, where smaller and larger ones meet.  Shapes that share
+    several cells are compared in the one that holds the lower left corner of
+    what their boxes have in common.
     """
     boxed = shapes.select("id", F.col("geometry").cast("binary").alias("geometry")).distinct()
     boxed = boxed.mapInArrow(_boxes, "id string, geometry binary, west double, south double, east double, north double")
@@ -161,11 +245,15 @@ def touching_shapes(shapes: DataFrame) -> DataFrame:
     wider = wider.where("at >= level").select(*boxed.columns, "at", cells(F.col("at")).alias("cell"))
     large = own.select(*(F.col(c).alias(f"{c}_2") for c in boxed.columns), F.col("level").alias("at"), "cell")
     meet = (F.col("west") <= F.col("east_2")) & (F.col("east") >= F.col("west_2")) & (F.col("south") <= F.col("north_2")) & (F.col("north") >= F.col("south_2"))
-    pairs = wider.join(large, ["at", "cell"]).where(meet & (F.col("id") != F.col("id_2")))
     first = F.col("id") < F.col("id_2")
+    # Shapes of one size find each other twice.
+    once = (F.col("id") != F.col("id_2")) & ((F.col("level") < F.col("level_2")) | first)
+    corner = lambda low: F.floor(F.greatest(low, f"{low}_2") / F.pow(F.lit(2.0), F.col("at")))
+    once = once & (F.col("cell.x") == corner("west")) & (F.col("cell.y") == corner("south"))
+    pairs = wider.join(large, ["at", "cell"]).where(meet & once)
     pick = lambda c, a, b: F.when(first, F.col(a)).otherwise(F.col(b)).alias(c)
     pairs = pairs.select(pick("a", "id", "id_2"), pick("b", "id_2", "id"), pick("one", "geometry", "geometry_2"), pick("two", "geometry_2", "geometry"))
-    return pairs.distinct().mapInArrow(_compare, "a string, b string").distinct()
+    return pairs.mapInArrow(_compare, "a string, b string").distinct()
 
 
 def neighbouring_economies(world_shapes: DataFrame, economies: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 
 from crosspanel.operators.names import closest_names
-from crosspanel.operators.shapes import polygons, touch, touching_shapes
+from crosspanel.operators import shapes as shapes_module
+from crosspanel.operators.shapes import polygons, touch, touch_many, touching_shapes
 
 
 def edits(a: str, b: str) -> int:
@@ -97,6 +98,22 @@ def test_touching_shapes(spark):
     assert touching_shapes(df.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("comparisons", [3, 200, 1 << 20])
+def test_many_pairs_at_once_give_what_single_ones_give(monkeypatch, comparisons):
+    monkeypatch.setattr(shapes_module, "COMPARISONS", comparisons)
+    sound = [p for p in map(polygons, SHAPES.values()) if p]
+    one, two = np.array(list(itertools.product(range(len(sound)), repeat=2))).T
+    assert touch_many(sound, one, two).tolist() == [touch(sound[a], sound[b]) for a, b in zip(one, two)]
+
+
+def test_pairs_of_shapes_are_compared_where_they_are_found(spark):
+    """No shuffle carries the outlines of both shapes of every pair."""
+    df = spark.createDataFrame([*SHAPES.items()], "id string, geometry binary")
+    plan = touching_shapes(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow _compare" in plan and "Join" in plan
+    assert "Aggregate" not in plan.partition("MapInArrow _compare")[2].partition("Join")[0]
+
+
 def test_grid_finds_what_comparing_all_pairs_finds(spark):
     rnd = np.random.RandomState(2)
     rows = []
